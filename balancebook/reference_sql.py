@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each constant is a query over the raw sheets registered as views under their
+names; the tests run it in DuckDB and compare it with the Spark job.
+"""
+
+ORACLES: dict[str, str] = {}
