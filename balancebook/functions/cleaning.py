@@ -22,9 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode whitespace plus the four information separators; (?U) makes \s Unicode-aware.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+\z"
+# Outer whitespace: the Unicode White_Space characters plus the information
+# separators U+001C–U+001F (the set Python's str.strip removes).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Tokens that mean "no value" in percent and money cells, compared upper-cased.
 NULL_TOKENS = ["N/A", "NA", "NIL", "-", "--", "NM"]
@@ -58,8 +62,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove outer Unicode whitespace (and U+001C–U+001F); NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    """Remove outer Unicode whitespace (and U+001C–U+001F); NULL stays NULL.
+
+    ``btrim`` with an explicit character set avoids a regex per cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def missing_to_null(c: Column | str) -> Column:

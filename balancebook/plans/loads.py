@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import apply_cleaners, clean_currency, clean_percentage, clean_text
 from ..operators.ordering import accept_unique_in_order, first_per_key, number_in_order
 from ..operators.reshape import map_labels, rename_columns, resolve_company_id, unpivot_years
+from ..session import checkpoint_df
 from ..schema import (
     ANALYSIS, BALANCESHEET, BS_LABELS, CASHFLOW, CF_LABELS, COMPANIES, COMPANY_HEADERS, DOCUMENTS,
     FINANCIAL_RATIOS, PL_LABELS, PL_PERCENT_COLUMNS, PRICE_HEADERS, PROFITANDLOSS, PROSANDCONS,
@@ -81,6 +82,16 @@ def gate(df: DataFrame, table: Table, order: list[str], enforce: bool = True) ->
     return uniq.withColumn(VIOLATIONS, F.concat("_checks", "_uniq")).drop("_checks", "_uniq")
 
 
+def _stage_table(df: DataFrame, materialize: bool) -> DataFrame:
+    """Materialise typed staging rows once, as a table in the shared checkpoint folder.
+
+    Gates, first-wins and filters then read plain columns.  Left lazy, a filter
+    on a cleaned column would be pushed below the cleaning projections with
+    the whole regex chain inlined into it, evaluating the chain twice.
+    """
+    return checkpoint_df(df) if materialize else df
+
+
 def _no_drops(df: DataFrame) -> DataFrame:
     return df.limit(0).withColumn("drop_reason", F.lit(None).cast("string"))
 
@@ -114,7 +125,8 @@ COMPANY_CLEANING = {
 }
 
 
-def stage_companies(company_master: DataFrame, sector_table: DataFrame, enforce: bool = True) -> Staged:
+def stage_companies(company_master: DataFrame, sector_table: DataFrame, enforce: bool = True,
+                    materialize: bool = True) -> Staged:
     """Company sheet: clean every field, first row per ticker, resolve the sector by exact name.
 
     Display headers (``Company Name``) and column names are both accepted.
@@ -125,6 +137,7 @@ def stage_companies(company_master: DataFrame, sector_table: DataFrame, enforce:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
     cleaned = apply_cleaners(raw.select(*SOURCE_ORDER, *COMPANY_CLEANING), COMPANY_CLEANING)
+    cleaned = _stage_table(cleaned, materialize)
     complete = F.col("ticker").isNotNull() & F.col("company_name").isNotNull()
     dropped = cleaned.where(~complete).withColumn("drop_reason", F.lit("missing ticker or company_name"))
     firsts = first_per_key(cleaned.where(complete), ["ticker"])
@@ -224,7 +237,8 @@ def clean_prices(price_feed: DataFrame, company_dim: DataFrame) -> DataFrame:
     })
 
 
-def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool = True) -> Staged:
+def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool = True,
+                 materialize: bool = True) -> Staged:
     """Daily OHLCV: drop rows with no company, date or close, then first row per company and day.
 
     Exact repeats and later corrections therefore change nothing.  First-wins
@@ -237,14 +251,12 @@ def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool =
         .when(F.col("price_date").isNull(), F.lit("missing price_date"))
         .when(F.col("close_price").isNull(), F.lit("missing close_price"))
     )
-    tagged = typed.withColumn("drop_reason", reason)
+    tagged = _stage_table(typed.withColumn("drop_reason", reason), materialize)
     dropped = tagged.where(F.col("drop_reason").isNotNull()).select(*SOURCE_ORDER, "ticker", "drop_reason")
     kept = tagged.where(F.col("drop_reason").isNull()).select(*SOURCE_ORDER, *STOCK_PRICES.names)
     firsts = first_per_key(kept, ["company_id", "price_date"])
     staged = gate(firsts, STOCK_PRICES, SOURCE_ORDER, enforce)
-    resolved = typed.where(F.col("company_id").isNotNull())
-    return Staged(STOCK_PRICES, staged, dropped, price_feed, ["company_id", "price_date"],
-                  extra={"resolved": resolved})
+    return Staged(STOCK_PRICES, staged, dropped, price_feed, ["company_id", "price_date"])
 
 
 # ---------------------------------------------------------------------------
@@ -257,7 +269,7 @@ _PASS_THROUGH = {"source_file", "row_num", "ticker", "received_at"}
 
 def stage_flat(
     sheet: DataFrame, company_dim: DataFrame, table: Table, header_map: dict[str, str] | None = None,
-    enforce: bool = True,
+    enforce: bool = True, materialize: bool = True,
 ) -> Staged:
     """Flat sheet into ``table``: map headers, clean text, type numbers, resolve tickers.
 
@@ -279,7 +291,7 @@ def stage_flat(
         if c not in known.columns:
             known = known.withColumn(c, F.lit(None).cast("string"))
     typed = apply_cleaners(known, {c: (_FLAT_KINDS[t], c) for c, t in targets.items()})
-    typed = typed.select(*SOURCE_ORDER, *table.names)
+    typed = _stage_table(typed.select(*SOURCE_ORDER, *table.names), materialize)
     staged = gate(typed, table, SOURCE_ORDER, enforce)
     return Staged(table, staged, dropped, sheet, SOURCE_ORDER)
 

@@ -38,9 +38,16 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 
 
 def checkpoint_df(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (survives executor loss) into the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder and reading it back.
+
+    The table survives executor loss like a reliable checkpoint, but the plan
+    runs once (an eager ``checkpoint()`` runs it once for the action and again
+    to write), and the read-back gets file statistics for planning.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/balancebook/table-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_local_path(path: str) -> bool:
