@@ -9,7 +9,7 @@ plus per-partition offsets instead of an unpartitioned window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..schema import SOURCE_ORDER
@@ -129,8 +129,11 @@ def accept_unique_in_order(
             key_ok(k) & (F.col("_ord") > F.col(f"_first_{name}")) for k, name in zip(keys, names)
         ])
         st = st.withColumn("_st", F.when((F.col("_st") == 0) & blocked, F.lit(2)).otherwise(F.col("_st")))
-        state = checkpoint_df(st.drop(*[f"_first_{n}" for n in names]))
-        if state.where(F.col("_st") == 0).limit(1).count() == 0:
+        # The undecided count is observed while the round is written: no extra job.
+        seen = Observation()
+        state = checkpoint_df(st.drop(*[f"_first_{n}" for n in names]).observe(
+            seen, F.count_if(F.col("_st") == 0).alias("undecided")))
+        if seen.get["undecided"] == 0:
             break
 
     st = state

@@ -45,3 +45,27 @@ def sf001() -> str:
 def odd() -> str:
     return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
         if not os.path.isdir(data_dir("odd")) else data_dir("odd")
+
+
+@pytest.fixture(scope="module")
+def shared_loads(monkeypatch_module):
+    """Jobs in one test module share one loader per folder, so staged tables are built once."""
+    from balancebook.plans import jobs
+    from balancebook.plans.raw import RawLoads
+
+    cache = {}
+
+    def cached(spark, folder):
+        if folder not in cache:
+            cache[folder] = RawLoads(spark, folder)
+        return cache[folder]
+
+    monkeypatch_module.setattr(jobs, "RawLoads", cached)
+    return cached
+
+
+@pytest.fixture(scope="module")
+def monkeypatch_module():
+    mp = pytest.MonkeyPatch()
+    yield mp
+    mp.undo()
