@@ -45,8 +45,9 @@ def number_in_order(
     Rows are range-partitioned on the order and sorted inside each partition;
     ``monotonically_increasing_id`` then gives (partition, position).  The
     per-partition counts (one row per partition, so a proven small table) are
-    turned into offsets and broadcast back.  ``order`` must be a total order
-    for the numbering to be reproducible on recomputation.
+    turned into offsets and broadcast back.  The positioned rows are written
+    once to the shared checkpoint folder so both uses see one partitioning.
+    ``order`` must be a total order for the numbering to be reproducible.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -58,6 +59,10 @@ def number_in_order(
         .withColumn("_part", F.shiftright("_mid", _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )
+    # Counts and positions must come from the same partitioning.  Two uses of a
+    # lazy range shuffle are planned as two exchanges (column pruning differs),
+    # each sampling its own boundaries, so the positions are materialised once.
+    ranged = checkpoint_df(ranged)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

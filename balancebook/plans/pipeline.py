@@ -171,7 +171,7 @@ def run_full_load(spark: SparkSession, source_dir: str, target_dir: str) -> Data
     for table_name, _sheet in LOAD_ORDER:
         done = _done_path(target_dir, table_name)
         if path_exists(spark, f"{done}/_SUCCESS"):
-            rows.append(spark.read.schema(AUDIT_SCHEMA).json(done).first().asDict())
+            rows.append(spark.read.parquet(done).first().asDict())
             continue
         try:
             row = load_one(spark, table_name, source_dir, target_dir)
@@ -179,7 +179,7 @@ def run_full_load(spark: SparkSession, source_dir: str, target_dir: str) -> Data
             rows.append(exc.audit_row)
             _publish_audit(spark, target_dir, rows)
             raise
-        audit_frame(spark, [row]).coalesce(1).write.mode("overwrite").json(done)
+        audit_frame(spark, [row]).coalesce(1).write.mode("overwrite").parquet(done)
         rows.append(row)
         _publish_audit(spark, target_dir, rows)
     return audit_frame(spark, rows)

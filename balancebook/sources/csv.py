@@ -29,6 +29,7 @@ def scan_csv(spark: SparkSession, root: str, columns: list[str] | None = None) -
     base = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
     fp = F.col("_metadata.file_path")
     rel = F.regexp_extract(fp, "^.*?" + _re_escape(base) + "/(.*)$", 1)
+    rel = F.when(rel == "", F.regexp_extract(fp, "([^/]*)$", 1)).otherwise(rel)
     tagged = raw.select(
         rel.alias("source_file"), F.monotonically_increasing_id().alias("_mid"),
         *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols],

@@ -101,6 +101,8 @@ def _decode(sheet: str | int, root: str):
             files, rows, cells = [], [], []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rel = path.split(root, 1)[-1].lstrip("/") if root in path else path
+                if not rel:  # the root named the workbook itself
+                    rel = path.rsplit("/", 1)[-1]
                 for r, vals in read_xlsx_rows(bytes(content), sheet):
                     files.append(rel)
                     rows.append(r)
