@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or (isinstance(v, type(pd.NA)) and v is pd.NA):
         return None
     if isinstance(v, float):
         if math.isnan(v):
