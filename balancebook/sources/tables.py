@@ -23,7 +23,27 @@ def read_sheet(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     path = sheet_path(source_dir, name)
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a sheet read as fewer splits than the session has cores one split per core.
+
+    Cleaning is CPU-bound per row, so a sheet of some size read as one or two
+    splits would leave most cores idle.  Tiny sheets, and large inputs that
+    already have more splits than cores, are returned unchanged (no shuffle).
+    """
+    from ..operators.joins import estimated_bytes
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df) or 0
+    if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+# Below this size a sheet is cheaper to clean in few tasks than to redistribute.
+SPREAD_MIN_BYTES = 8 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
