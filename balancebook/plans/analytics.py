@@ -69,7 +69,7 @@ def _top(cands: DataFrame, metric: str, k: int, rank_col: str) -> DataFrame:
 
 def top_revenue(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int = 10) -> DataFrame:
     """Companies ranked by latest-year sales; every rank up to ``limit`` kept, ties included."""
-    cands = latest_year(pl).where(F.col("sales").isNotNull()).select("company_id", "year", "sales")
+    cands = latest_year(pl.select("company_id", "year", "sales")).where(F.col("sales").isNotNull())
     top = cands.orderBy(F.desc("sales")).limit(limit)
     threshold = top.agg(F.min("sales").alias("_threshold"))
     kept = cands.crossJoin(F.broadcast(threshold)).where(F.col("sales") >= F.col("_threshold")).drop("_threshold")
@@ -89,14 +89,16 @@ def _latest_top(df: DataFrame, metric: str, cond: Column, companies, sectors, k:
 
 def top_roe(analysis: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int = 10) -> DataFrame:
     """Top companies by return on equity in their latest analysis year."""
-    top = _latest_top(analysis, "roe", F.col("roe").isNotNull(), companies, sectors, limit, "roe_rank")
+    top = _latest_top(analysis.select("company_id", "year", "roe", "roce"), "roe", F.col("roe").isNotNull(),
+                      companies, sectors, limit, "roe_rank")
     return top.select("roe_rank", "company_name", "ticker", "sector_name", "year",
                       r2("roe").alias("roe_pct"), r2("roce").alias("roce_pct")).orderBy("roe_rank", "ticker")
 
 
 def top_margin(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int = 10) -> DataFrame:
     """Top companies by positive operating margin in their latest P&L year."""
-    top = _latest_top(pl, "opm_percent", F.col("opm_percent") > 0, companies, sectors, limit, "opm_rank")
+    top = _latest_top(pl.select("company_id", "year", "opm_percent", "sales", "operating_profit"), "opm_percent",
+                      F.col("opm_percent") > 0, companies, sectors, limit, "opm_rank")
     return top.select(
         "opm_rank", "company_name", "ticker", "sector_name", "year", r2("opm_percent").alias("opm_pct"),
         r2("sales").alias("sales_cr"), r2("operating_profit").alias("op_profit_cr"),
@@ -105,7 +107,8 @@ def top_margin(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit: i
 
 def top_eps(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int = 10) -> DataFrame:
     """Top companies by positive earnings per share in their latest P&L year."""
-    top = _latest_top(pl, "eps", F.col("eps") > 0, companies, sectors, limit, "eps_rank")
+    top = _latest_top(pl.select("company_id", "year", "eps", "net_profit", "sales"), "eps", F.col("eps") > 0,
+                      companies, sectors, limit, "eps_rank")
     return top.select(
         "eps_rank", "company_name", "ticker", "sector_name", "year", r2("eps").alias("eps_rs"),
         r2("net_profit").alias("net_profit_cr"), r2("sales").alias("sales_cr"),
@@ -119,7 +122,8 @@ def _exact_sum(c: str) -> Column:
 
 def sector_profit(pl: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """Profit by sector over each company's latest P&L year with a net profit."""
-    rows = latest_year(pl).where(F.col("net_profit").isNotNull())
+    rows = latest_year(pl.select("company_id", "year", "net_profit", "opm_percent")).where(
+        F.col("net_profit").isNotNull())
     rows = with_company(rows, companies, sectors)
     agg = rows.groupBy("sector_name").agg(
         F.count_distinct("company_id").alias("company_count"),
@@ -146,7 +150,7 @@ def revenue_cagr(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit:
     n is the number of such years minus one (gaps are not counted); at least
     ``min_years`` are needed.  Ranking uses the rounded growth rate.
     """
-    pos = pl.where(F.col("sales") > 0)
+    pos = pl.select("company_id", "year", "sales").where(F.col("sales") > 0)
     span = pos.groupBy("company_id").agg(
         F.min("year").alias("start_year"), F.max("year").alias("end_year"),
         F.min_by("sales", "year").alias("sales_start"), F.max_by("sales", "year").alias("sales_end"),
@@ -165,8 +169,8 @@ def revenue_cagr(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit:
 def high_leverage(analysis: DataFrame, bs: DataFrame, companies: DataFrame, sectors: DataFrame,
                   limit: int = 15, threshold: float = 1.0) -> DataFrame:
     """Most leveraged companies by latest debt-to-equity above ``threshold``, with that year's balance sheet."""
-    top = _latest_top(analysis, "debt_to_equity", F.col("debt_to_equity") > threshold, companies, sectors,
-                      limit, "leverage_rank")
+    top = _latest_top(analysis.select("company_id", "year", "debt_to_equity", "interest_cover"), "debt_to_equity",
+                      F.col("debt_to_equity") > threshold, companies, sectors, limit, "leverage_rank")
     sheet = bs.select("company_id", "year", "borrowings", "equity_capital", "reserves")
     out = top.join(sheet, on=["company_id", "year"], how="left")
     return out.select(
@@ -179,7 +183,9 @@ def high_leverage(analysis: DataFrame, bs: DataFrame, companies: DataFrame, sect
 
 def cash_rich(cf: DataFrame, bs: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int = 10) -> DataFrame:
     """Largest operating cash flow in the latest cash-flow year, with that year's investments."""
-    top = _latest_top(cf, "cash_from_operating", F.col("cash_from_operating").isNotNull(), companies, sectors,
+    flows = cf.select("company_id", "year", "cash_from_operating", "cash_from_investing", "cash_from_financing",
+                      "net_cash_flow")
+    top = _latest_top(flows, "cash_from_operating", F.col("cash_from_operating").isNotNull(), companies, sectors,
                       limit, "cf_rank")
     out = top.join(bs.select("company_id", "year", "investments"), on=["company_id", "year"], how="left")
     return out.select(
@@ -235,11 +241,13 @@ def dividend_leaders(pl: DataFrame, ratios: DataFrame, companies: DataFrame, sec
     raw yield (NULL yields last); it is computed for the kept rows with one
     aggregate over the candidates, without pairing rows.
     """
-    cands = latest_year(pl).where(F.col("dividend_payout") > 0)
+    cands = latest_year(pl.select("company_id", "year", "dividend_payout", "eps", "net_profit")).where(
+        F.col("dividend_payout") > 0)
     cands = cands.join(ratios.select("company_id", "year", "dividend_yield"), on=["company_id", "year"], how="left")
     cands = with_company(cands, companies, sectors)
     y = pl.agg(F.max("year").alias("_y"))
-    recent = pl.where(F.col("dividend_payout").isNotNull()).crossJoin(F.broadcast(y)).where(
+    recent = pl.select("company_id", "year", "dividend_payout").where(F.col("dividend_payout").isNotNull()) \
+        .crossJoin(F.broadcast(y)).where(
         F.col("year") >= F.col("_y") - (recent_years - 1)
     ).groupBy("company_id").agg(
         (_exact_sum("dividend_payout") / F.count("dividend_payout")).cast("double").alias("_avg"),
