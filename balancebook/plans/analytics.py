@@ -328,3 +328,35 @@ def sector_opm_quantiles(pl: DataFrame, companies: DataFrame, accuracy: int = 10
         F.percentile_approx("opm_percent", [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("sector_id", "n_rows", F.col("_q")[0].alias("opm_p50"), F.col("_q")[1].alias("opm_p90"))
+
+
+TRADING_DAYS_PER_YEAR = 252
+
+
+def price_volatility(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company and calendar year: trading days, price return and annualised volatility.
+
+    Daily log returns compare each stored close with the company's previous
+    stored close.  The window is partitioned by company and ordered by day;
+    ``stock_prices`` holds one row per company and day, so a partition is
+    bounded by the number of trading days however large the feed grows.
+    Volatility is the sample standard deviation of the year's daily returns
+    times the square root of 252, in percent; the return compares the year's
+    last close with its first.
+    """
+    w = Window.partitionBy("company_id").orderBy("price_date")
+    p = prices.select("company_id", "price_date", "close_price").where(F.col("close_price") > 0)
+    r = p.withColumn("_ret", F.log(F.col("close_price") / F.lag("close_price").over(w)))
+    yearly = r.groupBy("company_id", F.year("price_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.min_by("close_price", "price_date").alias("_first"),
+        F.max_by("close_price", "price_date").alias("_last"),
+        F.stddev_samp("_ret").alias("_sd"),
+    )
+    out = yearly.select(
+        "company_id", "year", F.col("trading_days").cast("long").alias("trading_days"),
+        r2((F.col("_last") / F.col("_first") - 1) * 100).alias("annual_return_pct"),
+        r2(F.col("_sd") * F.sqrt(F.lit(float(TRADING_DAYS_PER_YEAR))) * 100).alias("volatility_pct"),
+    )
+    out = join_dimension(out, companies.select("company_id", "ticker"), on="company_id", how="inner")
+    return out.select("company_id", "ticker", "year", "trading_days", "annual_return_pct", "volatility_pct")

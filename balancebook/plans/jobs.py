@@ -92,6 +92,12 @@ def company_year_panel(spark, source_dir):
     return A.company_year_panel(r.pl, r.bs, r.cf, r.analysis, r.ratios, r.companies)
 
 
+def price_volatility(spark, source_dir):
+    """Yearly price return and annualised volatility per company."""
+    r = RawLoads(spark, source_dir)
+    return A.price_volatility(r.prices, r.companies)
+
+
 def sector_opm_quantiles(spark, source_dir):
     r = RawLoads(spark, source_dir)
     return A.sector_opm_quantiles(r.pl, r.companies)

@@ -219,3 +219,19 @@ def panel(L):
     for df, cols in parts.values():
         out = out.merge(df[["company_id", "year", *cols]], on=["company_id", "year"], how="left")
     return out.merge(L.companies[["company_id", "ticker", "sector_id"]], on="company_id", how="left")
+
+
+def price_volatility(L):
+    out = []
+    comp = dict(zip(L.companies.company_id, L.companies.ticker))
+    for cid, g in L.prices[L.prices.close_price > 0].groupby("company_id"):
+        g = g.sort_values("price_date")
+        rets = [math.log(b / a) for a, b in zip(g.close_price[:-1], g.close_price[1:])]
+        g = g.assign(ret=[None] + rets, year=[d.year for d in g.price_date])
+        for y, h in g.groupby("year"):
+            vals = [v for v in h.ret if v is not None and v == v]
+            sd = (sum((v - sum(vals) / len(vals)) ** 2 for v in vals) / (len(vals) - 1)) ** 0.5 if len(vals) > 1 else None
+            out.append(dict(company_id=cid, ticker=comp[cid], year=y, trading_days=len(h),
+                            annual_return_pct=rnd((h.close_price.iloc[-1] / h.close_price.iloc[0] - 1) * 100),
+                            volatility_pct=rnd(sd * math.sqrt(252) * 100) if sd is not None else None))
+    return pd.DataFrame(out)
