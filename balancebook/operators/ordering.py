@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..schema import SOURCE_ORDER
+from .joins import broadcast_if_small
 from ..session import checkpoint_df
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -107,8 +108,10 @@ def accept_unique_in_order(
         return _all([F.col(c).isNotNull() for c in k])
 
     def earliest(st: DataFrame, k: list[str], name: str, alive: Column) -> DataFrame:
+        # One row per key value; broadcast when checked small, so a value held
+        # by many rows is not shuffled into one join task.
         firsts = st.where(alive & key_ok(k)).groupBy(*k).agg(F.min("_ord").alias(f"_first_{name}"))
-        return st.join(firsts, on=k, how="left")
+        return st.join(broadcast_if_small(firsts), on=k, how="left")
 
     if len(keys) == 1:
         k, name = keys[0], names[0]

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import broadcast_if_small
+
 FAILURE_COLUMNS = ["rule_id", "severity", "table_name", "column_name", "row_identifier",
                    "expected", "actual", "description", "checked_at"]
 CRITICAL, WARNING = "CRITICAL", "WARNING"
@@ -89,7 +91,7 @@ def company_year_unique(df: DataFrame, table: str) -> DataFrame:
 def foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
                 table: str, parent_table: str, column: str | None = None) -> DataFrame:
     """DQ-03: one CRITICAL failure per child row whose non-NULL reference has no parent."""
-    keys = parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    keys = broadcast_if_small(parent.select(F.col(parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct())
     orphans = child.where(F.col(child_col).isNotNull()).join(
         keys, child[child_col] == keys["_k"], "left_anti")
     return _frame(orphans, "DQ-03", CRITICAL, table, column or child_col, show(child_col),
