@@ -97,7 +97,9 @@ def accept_unique_in_order(
     earliest non-rejected holder of all its key values, then rejects undecided
     rows that share a value with an earlier accepted row.  Every round decides
     at least the earliest undecided row; in practice one or two rounds suffice.
-    Lineage is cut between rounds with a reliable checkpoint.
+    Lineage is cut between rounds by writing the state to the shared folder.
+    When no row shares values on two keys at once the keys are independent
+    and one pass per key decides everything, without rounds.
     """
     names = ["_".join(k) for k in keys]
     base = df.withColumn("_ord", order_struct(order)).withColumn("_elig", F.coalesce(eligible, F.lit(False)))
@@ -120,8 +122,35 @@ def accept_unique_in_order(
         out = st.withColumn(reasons_col, F.when(bad, F.array(F.lit(f"{name}_unique"))).otherwise(F.array()))
         return out.drop("_ord", "_elig", "_st", f"_first_{name}")
 
-    # Materialise the candidates once so each round plans over a short lineage.
-    state = checkpoint_df(state)
+    # Count, per key, how many eligible rows hold each value.  When no row
+    # collides on more than one key, a rejected row can never free a value of
+    # another key, so "first eligible row per value", key by key, is exact.
+    counted = state
+    for k, name in zip(keys, names):
+        counts = state.where((F.col("_st") == 0) & key_ok(k)).groupBy(*k).agg(F.count(F.lit(1)).alias(f"_n_{name}"))
+        counted = counted.join(broadcast_if_small(counts), on=k, how="left")
+    shared = sum(F.when(F.col(f"_n_{name}") > 1, 1).otherwise(0) for name in names)
+    seen = Observation()
+    state = checkpoint_df(counted.withColumn("_shared", shared).observe(
+        seen, F.max("_shared").alias("most"))).drop(*[f"_n_{n}" for n in names])
+    most = seen.get["most"] or 0
+    if most == 0:  # no value is held twice: nothing breaks a unique rule
+        out = state.withColumn(reasons_col, F.array().cast("array<string>"))
+        return out.drop("_ord", "_elig", "_st", "_shared")
+    if most == 1:
+        st = state
+        for k, name in zip(keys, names):
+            st = earliest(st, k, name, F.col("_st") == 0)
+        reasons = F.array_compact(F.array(*[
+            F.when((F.col("_st") == 0) & key_ok(k) & (F.col("_ord") > F.col(f"_first_{name}")),
+                   F.lit(f"{name}_unique"))
+            for k, name in zip(keys, names)
+        ]))
+        out = st.withColumn(reasons_col, reasons)
+        return out.drop("_ord", "_elig", "_st", "_shared", *[f"_first_{n}" for n in names])
+    state = state.drop("_shared")
+
+    # Otherwise decide by fixpoint; the candidates are already materialised.
     while True:
         st = state
         for k, name in zip(keys, names):

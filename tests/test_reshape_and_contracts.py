@@ -180,3 +180,14 @@ def test_delete_restricted_refuses_a_sector_in_use(spark):
     assert kept.count() == 2 and refused.count() == 1
     kept, refused = K.delete_restricted(sectors, sectors.where("sector_name = 'Cement'"), comps, "sector_id")
     assert kept.count() == 1 and refused.count() == 0
+
+
+def test_unique_in_order_independent_keys_and_no_repeats(spark):
+    # Each row collides on at most one key: keys are decided independently.
+    df = spark.createDataFrame([(1, "A", "X"), (2, "A", "Y"), (3, "B", "Z"), (4, "C", "Z"), (5, None, "W")],
+                               "row_num long, isin string, bse string")
+    out = accept_unique_in_order(df, [["isin"], ["bse"]], ["row_num"], F.col("row_num") != 5, "why")
+    assert {r.row_num: r.why for r in out.collect()} == {1: [], 2: ["isin_unique"], 3: [], 4: ["bse_unique"], 5: []}
+    clean = spark.createDataFrame([(1, "A", "X"), (2, "B", "Y")], "row_num long, isin string, bse string")
+    out = accept_unique_in_order(clean, [["isin"], ["bse"]], ["row_num"], F.lit(True), "why")
+    assert {r.row_num: r.why for r in out.collect()} == {1: [], 2: []}
