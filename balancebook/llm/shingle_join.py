@@ -8,11 +8,11 @@ threshold.  The join filters by prefixes under two global token orders:
   and ties broken.  Linked sets must share a token in their prefixes under
   *every* order, so candidates come from the first order's prefixes and must
   also meet in the second's before their full sets are compared.
-* Counts come from a fixed-size table of hashed counters over the whole
-  corpus.  A collision only moves a shingle in the order, never a result.
+* Rarity comes from fixed-size tables of hashed counters over the whole corpus.
+  A collision only moves a shingle in the orders, never a result.
 * A bucket (the classes that share a prefix token) is not expanded into all
   pairs.  First each member meets the bucket's pivot, the class with the fewest
-  rare shingles, which is the likely centre of a group of copies.  Then only
+  rarer shingles, which is the likely centre of a group of copies.  Then only
   members outside the pivot's group meet the rest, because pairs inside one
   group cannot change the groups.  No link between two groups is lost.
 
@@ -27,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancebook.llm import texts
@@ -35,45 +36,71 @@ from balancebook.llm.components import connected_groups
 from balancebook.session import checkpoint_df
 
 COUNTERS = 1 << 20
-_STRIPES = 64
-_WIDTH = COUNTERS // _STRIPES
+_STRIPES = 128
 
 
-def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """Occurrences of hashed shingles over all texts: ``COUNTERS`` totals, whatever the corpus size."""
+class Rarity:
+    """Grades shingles by how often they are expected in the corpus, from two fixed tables of hashed counters.
+
+    The estimate is the larger of the count under the shingle's own counter and the product of its words'
+    shares.  The first catches passages that many texts repeat, the second common words that meet by chance.
+    """
+
+    def __init__(self, words: np.ndarray, shingles: np.ndarray):
+        self.total = max(float(words.sum()), 1.0)
+        self.word_logs = np.log2(np.maximum(words, 1) / self.total).astype(np.float32)
+        self.shingle_logs = np.log2(np.maximum(shingles, 1)).astype(np.float32)
+
+    def grades(self, hashes: np.ndarray, first_word: np.ndarray, found: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+        """Expected log2 counts of the shingles ``found`` in a block of texts."""
+        sums = np.zeros(len(hashes) + 1)
+        np.cumsum(self.word_logs[_counter(hashes)], out=sums[1:])
+        at = np.arange(len(found)) + np.repeat(first_word[:-1] - first[:-1], np.diff(first))
+        ends = np.minimum(at + size, np.repeat(first_word[1:], np.diff(first)))
+        chance = np.round(sums[ends] - sums[at] + np.log2(self.total), 1)
+        return np.maximum(chance, self.shingle_logs[_counter(found)])
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def rarity(docs: DataFrame, words: int) -> Rarity:
+    """Count words and shingles over all texts, into tables whose size doesn't depend on the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
+        totals = np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
             for _, data, offsets in texts.blocks(batch.column(0)):
                 hashes, _, _, first_word = texts.words(data, offsets)
                 found, _ = texts.shingles(hashes, first_word, words)
-                totals += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        yield _stripes(totals)
+                totals[:COUNTERS] += np.bincount(_counter(hashes), minlength=COUNTERS)
+                totals[COUNTERS:] += np.bincount(_counter(found), minlength=COUNTERS)
+        yield _stripes({i: x for i, x in enumerate(totals.reshape(_STRIPES, -1)) if x.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for stripe, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                part = np.frombuffer(zlib.decompress(packed), np.int64)
+            for stripe, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                part = _unpacked(packed.as_py())
                 totals[stripe] = totals[stripe] + part if stripe in totals else part
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in totals.values()], pa.binary())],
-            ["stripe", "packed"],
-        )
+        yield _stripes(totals)
 
     schema = "stripe int, packed binary"
     parts = docs.select("text").mapInArrow(count, schema).repartition(_STRIPES, "stripe").mapInArrow(add, schema)
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in parts.collect():  # one row per stripe of a fixed-size table
-        counts[row.stripe * _WIDTH : (row.stripe + 1) * _WIDTH] = np.frombuffer(zlib.decompress(row.packed), np.int64)
-    return counts
+    counts = np.zeros((_STRIPES, 2 * COUNTERS // _STRIPES), np.int64)
+    for row in parts.toLocalIterator():  # one row per stripe of the fixed-size tables
+        counts[row.stripe] = _unpacked(row.packed)
+    return Rarity(*counts.reshape(2, -1))
+
+
+def _stripes(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = [zlib.compress(x.astype(np.int64).tobytes(), 1) for x in totals.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], ["stripe", "packed"])
 
 
-def _stripes(totals: np.ndarray) -> pa.RecordBatch:
-    used = [i for i in range(_STRIPES) if totals[i * _WIDTH : (i + 1) * _WIDTH].any()]
-    packed = [zlib.compress(totals[i * _WIDTH : (i + 1) * _WIDTH].tobytes(), 1) for i in used]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["stripe", "packed"])
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.int64)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -81,26 +108,24 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def prefixes(tokens: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Prefixes of a sorted token set under the two orders, and how many tokens of the first occur only once anywhere.
-
-    Those single tokens lead the first order and are left out of its prefix: no other text holds them.
-    """
+def prefixes(tokens: np.ndarray, grades: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prefixes of a sorted token set under the two orders: fine grades, and whole grades with other tie-breaks."""
     length = prefix_length(len(tokens), percent)
-    count = counts[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)]
-    first = np.argsort(count, kind="stable")[:length]
-    alone = int(np.searchsorted(count[first], 1, "right"))
-    graded = np.frexp(count.astype(np.float64))[1].astype(np.uint64)
-    second = np.argsort((graded << np.uint64(57)) | (texts.mix(tokens) >> np.uint64(7)), kind="stable")[:length]
-    return tokens[first[alone:]], tokens[second], alone
+    first = np.argsort(grades, kind="stable")[:length]
+    coarse = np.clip(grades + 64, 0, 127).astype(np.uint64)
+    second = np.argsort((coarse << np.uint64(57)) | (texts.mix(tokens) >> np.uint64(7)), kind="stable")[:length]
+    return tokens[first], tokens[second]
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
+def _sets(batch: pa.RecordBatch, words: int, rare: Rarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per row its distinct shingles, sorted, and their grades."""
     for row, data, offsets in texts.blocks(batch.column(1)):
         hashes, _, _, first_word = texts.words(data, offsets)
         found, first = texts.shingles(hashes, first_word, words)
+        grades = rare.grades(hashes, first_word, found, first, words)
         for i in range(len(offsets) - 1):
-            yield row + i, np.unique(found[first[i] : first[i + 1]])
+            tokens, at = np.unique(found[first[i] : first[i + 1]], return_index=True)
+            yield row + i, tokens, grades[first[i] + at]
 
 
 def _class_id(tokens: np.ndarray) -> int:
@@ -125,43 +150,36 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    shared = spark.sparkContext.broadcast(shingle_counts(docs, words))
+    rare = spark.sparkContext.broadcast(rarity(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, classes, alone, first = [], [], [], [], []
-            for row, tokens in _sets(batch, words):
+            rows, sizes, classes, first = [], [], [], []
+            for row, tokens, grades in _sets(batch, words, rare.value):
                 rows.append(row)
                 sizes.append(len(tokens))
-                prefix, _, lead = prefixes(tokens, shared.value, percent) if len(tokens) else (tokens, tokens, 0)
                 classes.append(_class_id(tokens) if len(tokens) else None)
-                alone.append(lead)
-                first.append(prefix)
+                first.append(prefixes(tokens, grades, percent)[0] if len(tokens) else tokens)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(alone, pa.int32()), _long_lists(first)],
-                ["doc_id", "n_shingles", "class_id", "alone", "prefix"],
-            )
+                 _long_lists(first)], ["doc_id", "n_shingles", "class_id", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = checkpoint_df(docs.mapInArrow(
-        describe, f"doc_id {id_type}, n_shingles long, class_id long, alone int, prefix array<long>"))
+    described = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, class_id long, prefix array<long>"))
+    classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = checkpoint_df(pairs)
+        return _verified(pairs, _candidate_sets(docs, classes, pairs, words, percent, rare), percent)
 
     buckets = _buckets(described)
-    to_pivot = buckets.where("class_id <> pivot").select(
-        F.least("class_id", "pivot").alias("a"), F.greatest("class_id", "pivot").alias("b")).distinct()
-    to_pivot = checkpoint_df(to_pivot)
-    sets = checkpoint_df(_candidate_sets(docs, described, to_pivot, words, percent, shared))
-    groups = connected_groups(_verified(to_pivot, sets, percent))
-
-    rest = _pairs_across_groups(buckets, groups, percent)
-    across = _verified(checkpoint_df(rest), sets, percent)
+    groups = connected_groups(linked(_pairs_with_pivot(buckets, percent)))
+    across = linked(_pairs_across_groups(buckets, groups, percent))
     label = lambda side: F.coalesce(F.col(f"g{side}.root"), F.col(side)).alias(side)
     joined = (across.join(groups.alias("ga"), F.col("a") == F.col("ga.node"), "left")
               .join(groups.alias("gb"), F.col("b") == F.col("gb.node"), "left").select(label("a"), label("b")))
     merged = connected_groups(joined)
 
-    classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
     rooted = (classes.join(groups, F.col("class_id") == F.col("node"), "left")
               .select("class_id", "first_doc", F.coalesce("root", "class_id").alias("part"))
               .join(merged, F.col("part") == F.col("node"), "left")
@@ -174,37 +192,48 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 def _buckets(described: DataFrame) -> DataFrame:
-    """Rows (token, class, size, position) of all tokens that several classes have in their prefixes, with the pivot."""
-    rows = (described.where("size(prefix) > 0")
-            .select("class_id", "n_shingles", "alone", F.posexplode("prefix").alias("place", "token"))
-            .select("token", "class_id", F.col("n_shingles").cast("int").alias("n"), "alone", (F.col("alone") + F.col("place")).alias("place")))
-    centre = F.struct(F.col("place"), F.col("class_id"))
+    """Rows (token, class, size n, place) of all tokens that several classes have in their prefixes.
+
+    Each carries the bucket's pivot with its size and place: the class whose prefix has the token earliest.
+    """
+    rows = (described.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token")))
     pivots = (rows.groupBy("token")
-              .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(centre).alias("centre"))
-              .where("low < high").select("token", F.col("centre.class_id").alias("pivot")))
+              .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(F.struct("place", "class_id", "n")).alias("pivot"))
+              .where("low < high").select("token", "pivot"))
     return checkpoint_df(rows.join(checkpoint_df(pivots), "token").dropDuplicates(["token", "class_id"]))
 
 
-def _candidate_sets(docs, described, pairs, words, percent, shared) -> DataFrame:
+def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
+    """Whether two sets can link whose first shared token stands at these places of their prefixes."""
+    most = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return 100 * most >= percent * (F.col(n) + F.col(other_n) - most)
+
+
+def _pairs_with_pivot(buckets: DataFrame, percent: int) -> DataFrame:
+    return (buckets.where("class_id <> pivot.class_id").where(_may_link("n", "place", "pivot.n", "pivot.place", percent))
+            .select(F.least("class_id", "pivot.class_id").alias("a"), F.greatest("class_id", "pivot.class_id").alias("b")).distinct())
+
+
+def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int, rare: Broadcast) -> DataFrame:
     """The full set and second-order prefix of every class in ``pairs``, from one document of each."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            classes, seconds, packed = [], [], []
-            for _, tokens in _sets(batch, words):
-                if len(tokens):
-                    classes.append(_class_id(tokens))
-                    seconds.append(prefixes(tokens, shared.value, percent)[1])
+            ids, seconds, packed = [], [], []
+            for _, tokens, grades in _sets(batch, words, rare.value):
+                if len(tokens) and (own := _class_id(tokens)) not in seen:
+                    seen.add(own)
+                    ids.append(own)
+                    seconds.append(prefixes(tokens, grades, percent)[1])
                     packed.append(tokens.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(classes, pa.int64()), _long_lists(seconds), pa.array(packed, pa.binary())],
-                ["class_id", "second", "tokens"])
+                [pa.array(ids, pa.int64()), _long_lists(seconds), pa.array(packed, pa.binary())], ["class_id", "second", "tokens"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    chosen = (described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
-              .join(wanted, "class_id", "left_semi").select("doc_id"))
-    found = docs.join(checkpoint_df(chosen), "doc_id", "left_semi").select("doc_id", "text")
-    return found.mapInArrow(full, "class_id long, second array<long>, tokens binary").dropDuplicates(["class_id"])
+    chosen = checkpoint_df(classes.join(wanted, "class_id", "left_semi").select(F.col("first_doc").alias("doc_id")))
+    found = docs.join(chosen, "doc_id", "left_semi").select("doc_id", "text")
+    return checkpoint_df(found.mapInArrow(full, "class_id long, second array<long>, tokens binary"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,18 +257,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across_groups(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share a prefix token and whose sizes and positions allow a link."""
-    labelled = (buckets.join(groups.alias("own"), F.col("class_id") == F.col("own.node"), "left")
-                .withColumn("label", F.coalesce("own.root", "class_id")).drop("node", "root")
-                .join(groups.alias("main"), F.col("pivot") == F.col("main.node"), "left")
-                .withColumn("main_label", F.coalesce("main.root", "pivot")).drop("node", "root"))
-    labelled = checkpoint_df(labelled.select("token", "class_id", "n", "place", "label", "main_label", "pivot"))
+    """Pairs of different groups that share a prefix token, but for those with a pivot."""
+    labelled = checkpoint_df(
+        buckets.join(groups.alias("own"), F.col("class_id") == F.col("own.node"), "left")
+        .join(groups.alias("main"), F.col("pivot.class_id") == F.col("main.node"), "left")
+        .where(F.col("class_id") != F.col("pivot.class_id"))
+        .select("token", "class_id", "n", "place", F.coalesce("own.root", "class_id").alias("label"),
+                F.coalesce("main.root", "pivot.class_id").alias("main_label")))
     outside = labelled.where("label <> main_label").select(
-        "token", F.col("class_id").alias("x"), F.col("n").alias("nx"), F.col("place").alias("px"), F.col("label").alias("lx"),
-        F.col("main_label").alias("mx"))
-    most = F.least(F.col("nx") - F.col("px"), F.col("n") - F.col("place"))
-    return (outside.join(labelled, "token")
-            .where((F.col("lx") != F.col("label")) & (F.col("class_id") != F.col("pivot")))
-            .where((F.col("label") == F.col("mx")) | (F.col("x") < F.col("class_id")))
-            .where(100 * most >= percent * (F.col("nx") + F.col("n") - most))
-            .select(F.least("x", "class_id").alias("a"), F.greatest("x", "class_id").alias("b")).distinct())
+        "token", *(F.col(c).alias(f"x_{c}") for c in ("class_id", "n", "place", "label")))
+    return (outside.join(labelled, "token").where("x_label <> label")
+            .where("label = main_label or x_class_id < class_id")
+            .where(_may_link("x_n", "x_place", "n", "place", percent))
+            .select(F.least("x_class_id", "class_id").alias("a"), F.greatest("x_class_id", "class_id").alias("b")).distinct())
