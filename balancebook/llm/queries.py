@@ -4,9 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancebook.llm.repeated_passages import repeated_passages
 from balancebook.llm.shingle_join import near_copy_groups
+from balancebook.llm.toxicity import toxicity, train_on_flags
 
 
 def shingle_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that three-word shingles link at 90 per cent similarity or more."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=90)
+
+
+def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
+    """Character spans of passages that an earlier document, or an earlier place, already holds."""
+    return repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that a model trained on ``labels.toxic`` finds toxic, with grade and expected severity."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    flags = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "toxic as label")
+    return toxicity(docs, train_on_flags(docs, flags)).where("toxic")

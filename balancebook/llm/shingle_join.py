@@ -33,10 +33,13 @@ from pyspark.sql import functions as F
 
 from balancebook.llm import texts
 from balancebook.llm.components import connected_groups
+from balancebook.operators.joins import broadcast_if_small
 from balancebook.session import checkpoint_df
 
 COUNTERS = 1 << 20
 _STRIPES = 128
+#: Lists of ids or tokens up to this estimated size are sent to the texts; longer ones are joined by shuffling.
+SMALL_BYTES = 16 << 20
 
 
 class Rarity:
@@ -196,11 +199,12 @@ def _buckets(described: DataFrame) -> DataFrame:
 
     Each carries the bucket's pivot with its size and place: the class whose prefix has the token earliest.
     """
-    rows = (described.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token")))
-    pivots = (rows.groupBy("token")
-              .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(F.struct("place", "class_id", "n")).alias("pivot"))
-              .where("low < high").select("token", "pivot"))
-    return checkpoint_df(rows.join(checkpoint_df(pivots), "token").dropDuplicates(["token", "class_id"]))
+    rows = described.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
+    shared = checkpoint_df(rows.groupBy("token").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                           .where("low < high").select("token"))
+    kept = checkpoint_df(rows.join(broadcast_if_small(shared, SMALL_BYTES), "token", "left_semi").distinct())
+    pivots = kept.groupBy("token").agg(F.min(F.struct("place", "class_id", "n")).alias("pivot"))
+    return checkpoint_df(kept.join(checkpoint_df(pivots), "token"))
 
 
 def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
@@ -232,7 +236,7 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
     chosen = checkpoint_df(classes.join(wanted, "class_id", "left_semi").select(F.col("first_doc").alias("doc_id")))
-    found = docs.join(chosen, "doc_id", "left_semi").select("doc_id", "text")
+    found = docs.join(broadcast_if_small(chosen, SMALL_BYTES), "doc_id", "left_semi").select("doc_id", "text")
     return checkpoint_df(found.mapInArrow(full, "class_id long, second array<long>, tokens binary"))
 
 

@@ -18,6 +18,7 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
+_CLOSING = np.frombuffer(b".,;:!?", np.uint8)
 
 _byte_codes = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1)
 _powers = np.ones(1, np.uint64)
@@ -66,10 +67,31 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per word its hash, first byte and end byte, and per text the index of its first word (one more at the end)."""
+    starts, ends, sums, inverses = _bounds(data, offsets)
+    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
+
+
+def words_and_stems(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of the words without closing punctuation, of their first bytes for each length, and first words as in ``words``.
+
+    A word of at most that many bytes is no stem of that length; its entry repeats the word's hash.
+    """
+    starts, ends, sums, inverses = _bounds(data, offsets)
+    for _ in range(2):
+        closed = (ends - starts > 1) & np.isin(data[ends - 1], _CLOSING)
+        ends = ends - closed
+    whole = mix((sums[ends] - sums[starts]) * inverses[starts])
+    stems = [np.where(ends - starts > n, mix((sums[np.minimum(starts + n, ends)] - sums[starts]) * inverses[starts] + _U(n)), whole)
+             for n in lengths]
+    return whole, stems, np.searchsorted(starts, offsets)
+
+
+def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and end bytes of the words, running sums of the weighted bytes, and the inverse weights."""
     n = len(data)
     if not n:
-        none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.uint64), np.ones(1, np.uint64)
     lower = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     edge = np.zeros(n + 1, bool)
@@ -86,8 +108,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     sums = np.empty(n + 1, np.uint64)
     sums[0] = 0
     np.cumsum(_byte_codes[lower] * powers, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    return starts, ends, sums, inverses
 
 
 def shingles(hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +130,11 @@ def shingles(hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple[np.
     for k in range(size):
         out = mix(out * _U(_BASE) + np.where(k < length, padded[at + k], _U(k + 1)))
     return out, first
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash per run ``first`` to ``end`` of word hashes, for runs of any length."""
+    powers, inverses = _power_tables(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=sums[1:])
+    return mix((sums[end] - sums[first]) * inverses[first] + (end - first).astype(np.uint64))
