@@ -122,7 +122,7 @@ def prefixes(tokens: np.ndarray, grades: np.ndarray, percent: int) -> tuple[np.n
 
 def _sets(batch: pa.RecordBatch, words: int, rare: Rarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per row its distinct shingles, sorted, and their grades."""
-    for row, data, offsets in texts.blocks(batch.column(1)):
+    for row, data, offsets in texts.blocks(batch.column("text")):
         hashes, _, _, first_word = texts.words(data, offsets)
         found, first = texts.shingles(hashes, first_word, words)
         grades = rare.grades(hashes, first_word, found, first, words)
@@ -145,14 +145,15 @@ def _long_lists(lists: list[np.ndarray]) -> pa.Array:
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``class_id``, ``group_id`` and ``text_key``.
 
     ``docs`` needs ``doc_id`` and ``text``.  ``component_id`` is the smallest doc_id that links of at least
     ``percent`` per cent similarity on ``words``-word shingles reach.  ``class_id`` is equal for equal sets and
-    NULL for empty ones, whose component is the document itself.
+    NULL for empty ones, whose component is the document itself; ``group_id`` is equal within a component.
+    ``text_key`` is ``xxhash64(text)``.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rare = spark.sparkContext.broadcast(rarity(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,11 +165,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                 classes.append(_class_id(tokens) if len(tokens) else None)
                 first.append(prefixes(tokens, grades, percent)[0] if len(tokens) else tokens)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 _long_lists(first)], ["doc_id", "n_shingles", "class_id", "prefix"])
+                [*(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                 _long_lists(first)], ["doc_id", "text_key", "n_shingles", "class_id", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, class_id long, prefix array<long>"))
+    described = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>"))
     classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -189,9 +190,28 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
               .select("class_id", "first_doc", F.coalesce("root", "part").alias("root")))
     rooted = checkpoint_df(rooted)
     smallest = checkpoint_df(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")))
-    of_class = checkpoint_df(rooted.join(smallest, "root").select("class_id", "component_id"))
-    return (described.select("doc_id", "n_shingles", "class_id").join(of_class, "class_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class_id"))
+    of_class = checkpoint_df(rooted.join(smallest, "root").select("class_id", F.col("root").alias("group_id"), "component_id"))
+    return (described.drop("prefix").join(of_class, "class_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class_id", "group_id", "text_key"))
+
+
+def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+
+    Documents without words all stay.  Of rows that repeat both doc_id and text, one stays.
+    """
+    groups = checkpoint_df(near_copy_groups(docs, words, percent))
+    place = F.struct("doc_id", "text_key")
+    kept = checkpoint_df(groups.where("group_id is not null").groupBy("group_id").agg(F.min(place).alias("kept")).select("kept.*"))
+    wordless = groups.where("group_id is null").select("doc_id", "text_key").distinct()
+    rows = groups.groupBy("doc_id", "text_key").agg((F.count("*") > 1).alias("repeated"))
+    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+    chosen = kept.unionByName(wordless)
+    chosen = checkpoint_df(chosen.join(rows, same(chosen, rows), "left").select(
+        chosen["doc_id"].alias("kept_doc"), chosen["text_key"].alias("kept_key"), "repeated"))
+    on = F.col("doc_id").eqNullSafe(F.col("kept_doc")) & (F.xxhash64("text") == F.col("kept_key"))
+    pick = lambda wanted: docs.join(broadcast_if_small(chosen.where(wanted), SMALL_BYTES), on, "left_semi")
+    return pick("not repeated").unionByName(pick("repeated").dropDuplicates(["doc_id", "text"]))
 
 
 def _buckets(described: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from balancebook.llm.shingle_join import near_copy_groups
+from balancebook.llm.shingle_join import near_copy_groups, one_per_group
 
 
 def brute(rows, words, percent):
@@ -57,3 +57,12 @@ def test_groups_equal_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = corpus(4)
+    docs = spark.createDataFrame(rows + [(None, "alone and without an id"), (None, None)], "doc_id long, text string").withColumn("kept_doc", F.lit(1))
+    out = one_per_group(docs, 5, 80)
+    assert out.columns == docs.columns
+    kept = {key for key, _, component in brute(rows, 5, 80) if key == component}
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in out.collect()) == [-1, -1, *sorted(kept)]
