@@ -60,7 +60,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 def simhash_blocks(shingles: str) -> Column:
     """The SimHash of weighted shingles as a list of ``RADIUS + 1`` blocks."""
-    bit = f"(shiftright(h.spread, b) & 1) * 2 - 1"
+    bit = "(shiftright(h.spread, b) & 1) * 2 - 1"
     sign = f"aggregate(spread, 0L, (total, h) -> total + h.weight * ({bit})) > 0"
     block = f"aggregate(sequence(k * {_BITS}, k * {_BITS} + {_BITS - 1}), 0, (value, b) -> value * 2 + if({sign}, 1, 0))"
     spread = f"transform({shingles}, x -> named_struct('spread', xxhash64(x), 'weight', x & 255))"
@@ -105,5 +105,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) ->
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    tainted = checkpoint_df(benchmark_hits(docs, benchmark, least).select(F.col("text_key").alias("tainted")).distinct())
-    return docs.join(broadcast_if_small(tainted, 16 << 20), F.xxhash64("text") == F.col("tainted"), "left_anti")
+    tainted = broadcast_if_small(checkpoint_df(benchmark_hits(docs, benchmark, least).select("text_key").distinct()), 16 << 20)
+    return docs.join(tainted, F.xxhash64(docs["text"]) == tainted["text_key"], "left_anti")

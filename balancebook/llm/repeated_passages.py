@@ -94,15 +94,16 @@ def _detailed(listed: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; documents left without a word go."""
     spans = checkpoint_df(repeated_passages(docs, min_words))
-    cuts = checkpoint_df(spans.groupBy(F.col("doc_id").alias("cut_doc"), F.col("text_key").alias("cut_key"))
-                         .agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("cuts")))
-    joined = docs.join(broadcast_if_small(cuts, SMALL_BYTES),
-                       F.col("doc_id").eqNullSafe(F.col("cut_doc")) & (F.xxhash64("text") == F.col("cut_key")), "left")
-    # Text before each cut, then the rest: the end of the previous cut is where the next kept piece starts.
-    kept = F.expr("""
-        concat(aggregate(cuts, named_struct('out', '', 'at', 0),
+    cuts = next(name for n in range(len(docs.columns) + 1) if (name := f"cuts_{n}") not in docs.columns)
+    found = checkpoint_df(spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias(cuts)))
+    found = broadcast_if_small(found, SMALL_BYTES)
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"]), "left") \
+        .select(*(docs[c] for c in docs.columns), found[cuts])
+    # The text before each cut, from where the cut before it ended, and then the rest.
+    kept = F.expr(f"""
+        concat(aggregate({cuts}, named_struct('out', '', 'at', 0),
                  (a, c) -> named_struct('out', concat(a.out, substring(text, a.at + 1, c.start - a.at)), 'at', c.start + c.length),
                  a -> a.out),
-               substring(text, element_at(cuts, -1).start + element_at(cuts, -1).length + 1))""")
-    return (joined.withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(kept))
-            .where(F.col("cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))
+               substring(text, element_at({cuts}, -1).start + element_at({cuts}, -1).length + 1))""")
+    return (joined.withColumn("text", F.when(F.col(cuts).isNull(), F.col("text")).otherwise(kept))
+            .where(F.col(cuts).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))

@@ -209,8 +209,11 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     chosen = kept.unionByName(wordless)
     chosen = checkpoint_df(chosen.join(rows, same(chosen, rows), "left").select(
         chosen["doc_id"].alias("kept_doc"), chosen["text_key"].alias("kept_key"), "repeated"))
-    on = F.col("doc_id").eqNullSafe(F.col("kept_doc")) & (F.xxhash64("text") == F.col("kept_key"))
-    pick = lambda wanted: docs.join(broadcast_if_small(chosen.where(wanted), SMALL_BYTES), on, "left_semi")
+
+    def pick(wanted: str) -> DataFrame:
+        side = broadcast_if_small(chosen.where(wanted), SMALL_BYTES)
+        return docs.join(side, docs["doc_id"].eqNullSafe(side["kept_doc"]) & (F.xxhash64(docs["text"]) == side["kept_key"]), "left_semi")
+
     return pick("not repeated").unionByName(pick("repeated").dropDuplicates(["doc_id", "text"]))
 
 

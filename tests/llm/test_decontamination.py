@@ -38,7 +38,7 @@ def test_hits_equal_all_windows(spark):
             words[at:at] = part
         docs.append((d, r.choice([" ", "\n", "\t "]).join(words).upper() if d % 3 else " " + " ".join(words)))
     docs += [(200, None), (201, ""), docs[5], docs[5]]
-    table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'clash' as item_id")
+    table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'clash' as item_id", "1 as text_key")
     benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "'clash' as doc_id")
     rows = benchmark_hits(table, benchmark).collect()
     expected = brute(docs, items)

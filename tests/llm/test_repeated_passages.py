@@ -4,7 +4,7 @@ import random
 
 from balancebook.llm.repeated_passages import repeated_passages, without_repeats
 
-SCHEMA = "doc_id long, text string, digest string"
+SCHEMA = "doc_id long, text string, cuts_0 string"
 
 
 def sentence(r, n):

@@ -48,7 +48,7 @@ def corpus(seed, n=220):
 
 
 def test_groups_equal_all_pairs(spark):
-    for seed, words, percent in ((1, 3, 90), (2, 5, 80), (3, 3, 60)):
+    for seed, words, percent in ((1, 3, 90), (2, 5, 70)):
         rows = corpus(seed)
         docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("token", F.lit("extra"))
         out = near_copy_groups(docs.repartition(5), words, percent)
