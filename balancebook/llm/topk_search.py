@@ -101,6 +101,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                if row["width"] != row["asked_width"]:
+                    continue
                 ids, own = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["asked_ids"], np.int64)
                 block, asked = (np.frombuffer(row[x], np.int64).reshape(-1, row["width"]) for x in ("vectors", "asked"))
                 found = [(np.full(len(rows), own[q]), ids[rows], scores) for q, rows, scores in bounded_top(asked, own, block, ids, k)]
@@ -108,7 +110,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)],
                                                      ["query_id", "vec_id", "score"])
 
-    pairs = blocks.crossJoin(asked).where("width = asked_width").drop("asked_width")
+    pairs = blocks.crossJoin(asked)
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
