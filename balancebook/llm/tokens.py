@@ -2,56 +2,93 @@
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words in plain Latin letters, digits and signs are the same in NFC and lose nothing in lower-casing.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 
 
+_WORD_END, _ITEM_END = "\0", "\1"
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
 class WordTokenizer:
     """Ids of a text as little-endian unsigned 32-bit bytes, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The vocabulary must drop white space and split at it, so that a text's ids are its words' ids in a row.  Ids of up to
-    ``2 * remembered`` words are kept; words that stay in use outlive others.
+    The vocabulary must drop white space and split at it, so that a text's ids are its words' ids in a row.  Plain new
+    words of a text are encoded together from the vocabulary's merges; others go through the tokenizer itself.  Ids of up
+    to ``2 * remembered`` words are kept; words that stay in use outlive others.
     """
 
-    def __init__(self, path_or_json: str, remembered: int = 300_000):
-        self.whole = Tokenizer.from_str(path_or_json)
-        self.model = self.whole.model
-        self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    def __init__(self, definition: str, remembered: int = 400_000):
+        self.whole = Tokenizer.from_str(definition)
+        self.merges, self.ids_by_rank, self.item_end = _merge_table(json.loads(definition)["model"])
         self.remembered = remembered
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
-        # Byte-level vocabularies write a byte as a printable character: itself, or the next free one from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        self.shown = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-    def _new_word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and "<|" not in word:
-            ids = [token.id for part in self.split.findall(word.lower())
-                   for token in self.model.tokenize("".join([self.shown[b] for b in part.encode()]))]
-        else:
-            ids = self.whole.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        plain = []
+        for word in words:
+            if _PLAIN.fullmatch(word) and "<|" not in word:
+                plain.append(word)
+            else:
+                self.recent[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not plain:
+            return
+        parts = [word.lower() if word.isalpha() else _WORD_END.join(_SPLIT.findall(word.lower())) for word in plain]
+        joined = f"{_WORD_END}{_ITEM_END}{_WORD_END}".join([*parts, ""])
+        ranks = np.array(self.merges.encode_ordinary(joined))
+        ends = np.flatnonzero(ranks == self.item_end)
+        ids = self.ids_by_rank[ranks].tobytes()
+        start = 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            self.recent[word] = ids[4 * start : 4 * end]
+            start = end + 1
 
     def ids(self, text: str) -> bytes:
-        recent = self.recent
+        recent, older = self.recent, self.older
         words = text.replace("\n", " ").split(" ")
-        for word in words:
-            if word not in recent:
-                recent[word] = self.older.get(word) or self._new_word(word)
+        new = {word for word in words if word not in recent}
+        if new:
+            recent.update({word: older[word] for word in new if word in older})
+            self._learn([word for word in new if word not in older])
         out = b"".join([recent[word] for word in words])
         if len(recent) > self.remembered:
             self.older, self.recent = recent, {"": b""}
         return out
 
 
+def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray, int]:
+    """An encoder for words that end in a zero byte, the vocabulary's id of each of its ranks, and the rank of an item's end."""
+    # Byte-level vocabularies write a byte as a printable character: itself, or the next free one from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    suffix = model["end_of_word_suffix"]
+
+    def as_bytes(token: str) -> bytes:
+        return bytes(byte_of[c] for c in token.removesuffix(suffix)) + b"\0" * token.endswith(suffix)
+
+    ranks = {bytes([b]): b for b in range(256)} | {bytes([b, 0]): 255 + b for b in range(1, 256)}
+    for left, right in model["merges"]:
+        ranks.setdefault(as_bytes(left + right), len(ranks))
+    ids = np.zeros(len(ranks), "<u4")
+    for token, number in model["vocab"].items():
+        if all(c in byte_of for c in token.removesuffix(suffix)) and (own := as_bytes(token)) in ranks:
+            ids[ranks[own]] = number
+    encoder = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    return encoder, ids, ranks[b"\1\0"]
+
+
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer per process and definition."""
