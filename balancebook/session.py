@@ -47,7 +47,17 @@ def checkpoint_df(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/balancebook/table-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    written._checkpoint_path = path
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``checkpoint_df`` wrote, once everything that reads them is written itself."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table._checkpoint_path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def is_local_path(path: str) -> bool:
