@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from balancebook.llm import texts
 from balancebook.operators.joins import broadcast_if_small
-from balancebook.session import checkpoint_df
+from balancebook.session import checkpoint_df, release
 
 SMALL_BYTES = 16 << 20
 
@@ -73,9 +73,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     units = listed.select("doc_id", "text_key", F.posexplode("digest").alias("unit", "digest"))
     kept = checkpoint_df(units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                          .where("kept <> last").select("digest", "kept"))
-    later = (_detailed(listed).join(broadcast_if_small(kept, SMALL_BYTES), "digest").where(~place.eqNullSafe(F.col("kept")))
+    later = checkpoint_df(_detailed(listed).join(broadcast_if_small(kept, SMALL_BYTES), "digest").where(~place.eqNullSafe(F.col("kept")))
              .select("doc_id", "text_key", "unit", "start", "length", "n_words", F.col("kept.doc_id").alias("first_doc_id"))
              .dropDuplicates(["doc_id", "text_key", "unit"]))
+    release(listed, kept)
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("unit")
     return (later.withColumn("run", F.col("unit") - F.row_number().over(in_text))
             .groupBy("doc_id", "text_key", "run")

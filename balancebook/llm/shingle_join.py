@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from balancebook.llm import texts
 from balancebook.llm.components import connected_groups
 from balancebook.operators.joins import broadcast_if_small
-from balancebook.session import checkpoint_df
+from balancebook.session import checkpoint_df, release
 
 COUNTERS = 1 << 20
 _STRIPES = 128
@@ -169,16 +169,24 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                  _long_lists(first)], ["doc_id", "text_key", "n_shingles", "class_id", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>"))
+    listed = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>"))
+    buckets = _buckets(listed)
+    described = checkpoint_df(listed.drop("prefix"))
+    release(listed)
     classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = checkpoint_df(pairs)
-        return _verified(pairs, _candidate_sets(docs, classes, pairs, words, percent, rare), percent)
+        sets = _candidate_sets(docs, classes, pairs, words, percent, rare)
+        found = _verified(pairs, sets, percent)
+        release(pairs, sets)
+        return found
 
-    buckets = _buckets(described)
     groups = connected_groups(linked(_pairs_with_pivot(buckets, percent)))
-    across = linked(_pairs_across_groups(buckets, groups, percent))
+    labelled = _labelled(buckets, groups)
+    release(buckets)
+    across = linked(_pairs_across_groups(labelled, percent))
+    release(labelled)
     label = lambda side: F.coalesce(F.col(f"g{side}.root"), F.col(side)).alias(side)
     joined = (across.join(groups.alias("ga"), F.col("a") == F.col("ga.node"), "left")
               .join(groups.alias("gb"), F.col("b") == F.col("gb.node"), "left").select(label("a"), label("b")))
@@ -191,7 +199,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     rooted = checkpoint_df(rooted)
     smallest = checkpoint_df(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")))
     of_class = checkpoint_df(rooted.join(smallest, "root").select("class_id", F.col("root").alias("group_id"), "component_id"))
-    return (described.drop("prefix").join(of_class, "class_id", "left")
+    return (described.join(of_class, "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class_id", "group_id", "text_key"))
 
 
@@ -227,7 +235,10 @@ def _buckets(described: DataFrame) -> DataFrame:
                            .where("low < high").select("token"))
     kept = checkpoint_df(rows.join(broadcast_if_small(shared, SMALL_BYTES), "token", "left_semi").distinct())
     pivots = kept.groupBy("token").agg(F.min(F.struct("place", "class_id", "n")).alias("pivot"))
-    return checkpoint_df(kept.join(checkpoint_df(pivots), "token"))
+    pivots = checkpoint_df(pivots)
+    buckets = checkpoint_df(kept.join(pivots, "token"))
+    release(shared, kept, pivots)
+    return buckets
 
 
 def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
@@ -283,14 +294,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return checkpoint_df(met.select("a", "b", "tokens_a", "tokens_b").mapInArrow(similar, "a long, b long"))
 
 
-def _pairs_across_groups(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share a prefix token, but for those with a pivot."""
-    labelled = checkpoint_df(
+def _labelled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of each bucket, without its pivot, with their group and the pivot's."""
+    return checkpoint_df(
         buckets.join(groups.alias("own"), F.col("class_id") == F.col("own.node"), "left")
         .join(groups.alias("main"), F.col("pivot.class_id") == F.col("main.node"), "left")
         .where(F.col("class_id") != F.col("pivot.class_id"))
         .select("token", "class_id", "n", "place", F.coalesce("own.root", "class_id").alias("label"),
                 F.coalesce("main.root", "pivot.class_id").alias("main_label")))
+
+
+def _pairs_across_groups(labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a prefix token, but for those with a pivot."""
     outside = labelled.where("label <> main_label").select(
         "token", *(F.col(c).alias(f"x_{c}") for c in ("class_id", "n", "place", "label")))
     return (outside.join(labelled, "token").where("x_label <> label")
