@@ -338,8 +338,9 @@ def coerce_long(df: DataFrame, src: str, dst: str | None = None) -> DataFrame:
 
     def integral(r):
         s, d = r("s"), r("d")
-        from_double = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
-        return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).otherwise(from_double)
+        exact = F.when(d.isNotNull(), s.try_cast("decimal(38,18)"))
+        whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+        return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).otherwise(whole)
 
     return _staged(df, src, dst, [
         ("s", lambda r: missing_to_null(r("in"))),

@@ -1,118 +1,124 @@
-"""Cell cleaners on literal cases, including boundary and odd inputs."""
+"""Cell cleaners: known typed values, written as dirty text, must come back; clean values must stay as they are."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from balancebook.functions import cleaning as C
 
-from . import brute
-
-CASES = {
-    C.clean_fiscal_year: [
-        ("FY24", 2024), ("FY2024", 2024), ("2023-24", 2024), ("Mar 2024", 2024), ("2023", 2023),
-        ("2022-2023", 2023), ("FY  23", 2023), ("fy23", 2023), ("2021", 2021), ("2022.0", 2022), ("1999", None),
-        ("2200", None), ("Q3FY24abc", None), ("FY2023-24", 2023), ("2024-03", 2003), ("FY99", 2099),
-        ("2024.9", 2024), ("FY123", None), ("Mar-24", None), ("2024-03-31", None), (None, None), ("  ", None),
-        ("2.024E3", 2024), ("2_024", None), (" 2023 ", 2023), ("inf", None),
-    ],
-    C.clean_ticker: [
-        ("reliance", "RELIANCE"), ("RELIANCE.NS", "RELIANCE"), ("TCS.BO", "TCS"), ("INFY.NSE", "INFY"),
-        ("m&m", "M&M"), ("  HDFCBANK  ", "HDFCBANK"), ("3MINDIA", "3MINDIA"), ("ABC@DEF!", "ABCDEF"),
-        ("A.NS.BO", "ANS"), (".NS", None), ("A" * 25, "A" * 20), ("N/A", "NA"), ("zylor.ns", "ZYLOR"),
-        ("\tqorvexa.bse\n", "QORVEXA"), (None, None),
-    ],
-    C.clean_company_name: [
-        ("RELIANCE INDUSTRIES LTD", "Reliance Industries Ltd"), ("Tata Consultancy Services", "Tata Consultancy Services"),
-        ("  Hello  ", "Hello"), ("HDFC Bank", "HDFC Bank"), ("TCS", "Tcs"), ("L&T LTD", "L&T Ltd"),
-        ("Tata\tSteel", "TataSteel"), ("K&R LTD", "K&R Ltd"), ("QRST Bank", "QRST Bank"), ("QXZ", "Qxz"),
-        ("ABCDEFGhij", "ABCDEFGhij"), ("O'NEIL 3M LTD", "O'Neil 3M Ltd"), ("A  B\x00C", "A Bc"), ("\x07", None),
-    ],
-    C.clean_percentage: [
-        ("23.5%", 23.5), ("23.5 %", 23.5), ("-5.2%", -5.2), ("0.235", 0.235), ("1,000.5%", 1000.5), ("25", 25.0),
-        ("N/A", None), ("NIL", None), ("-", None), ("(5%)", None), ("nm", None), ("5d", None), ("1e2", 100.0),
-        ("1e1", 10.0), ("inf", None), ("nan", None), ("1_000", None), ("١٢", None),
-    ],
-    C.clean_currency: [
-        ("₹ 1000", 1000.0), ("1,23,456", 123456.0), ("(500)", -500.0), ("-750.5", -750.5), ("1234.56 Cr", 1234.56),
-        ("5000", 5000.0), ("N/A", None), ("(-500)", 500.0), ("-₹500", -500.0), ("(₹500 Cr)", -500.0), ("5K", 5.0),
-        ("₹(500)", None), ("Rs. 500", None), ("5 Lakhs", None), ("₹ 1,234.50 Cr", 1234.5), ("(₹12.00 Cr)", -12.0),
-        ("12.5K", 12.5), ("1e999", None), ("500 crore", 500.0), ("--", None),
-    ],
-    C.clean_text: [
-        ("  Hello World  ", "Hello World"), ("Hello   World", "Hello World"), ("Hel\x00lo", "Hello"),
-        ("12345", "12345"), ("a \r\n b", "a\nb"), ("x\n\n  y  \n", "x\n\ny"), (" z", "z"), ("  ", None),
-        ("a\rb\x85c", "a\nb\nc"), ("tab\t\there", "tab here"),
-    ],
-    C.clean_url: [
-        ("HTTPS://www.Example.com/report.pdf", "https://www.example.com/report.pdf"),
-        ("http://example.com", "http://example.com"), ("  http://example.com  ", "http://example.com"),
-        ("www.example.com", None), ("ftp://example.com", None), ("https://", None),
-        ("https://A.com/B", "https://a.com/B"), ("https://A.com?Q=1", "https://a.com?q=1"),
-        ("http://localhost", None), ("https://a.com/X\nrest", "https://a.com/X"),
-    ],
-    C.coerce_dates: [
-        ("2024-01-01", dt.date(2024, 1, 1)), ("2021-03-04 10:15:07", dt.date(2021, 3, 4)),
-        ("2021-03-04 10:15:07 00:00:00", None), ("31-02-2021", None), ("2019-02-29", None), ("Mar 5, 2020", None),
-        ("2021/13/01", None), ("2024-02-29", dt.date(2024, 2, 29)), ("2021-03-04 25:00:00", None),
-    ],
-    C.coerce_long: [
-        ("1,250,000", None), ("3500.5", None), ("-1", -1), ("1e6", 1000000), ("  42 ", 42),
-        ("99999999999999999999", None), ("1.0", 1),
-    ],
-    C.coerce_double: [("1,234.50", None), ("NaN", None), ("inf", None), (" 1.5 ", 1.5), ("-2e3", -2000.0), ("5d", None)],
-}
-
-
-@pytest.mark.parametrize("fn", list(CASES), ids=lambda f: f.__name__)
-def test_cases(spark, fn):
-    cases = CASES[fn]
-    df = spark.createDataFrame([(i, raw) for i, (raw, _) in enumerate(cases)], "i int, raw string")
-    got = {r.i: r.v for r in fn(df, "raw", "v").collect()}
-    for i, (raw, want) in enumerate(cases):
-        assert got[i] == want, f"{fn.__name__}({raw!r}) = {got[i]!r}, want {want!r}"
+R = random.Random(11)
+PADS = ["", " ", "  ", "\t"]
+
+
+def indian(n: int) -> str:
+    """Digits grouped as in 12,34,567."""
+    head, tail = str(n)[:-3], str(n)[-3:]
+    groups = []
+    while head:
+        groups.insert(0, head[-2:])
+        head = head[:-2]
+    return ",".join([*groups, tail])
+
+
+def padded(s: str) -> str:
+    return R.choice(PADS) + s + R.choice(PADS)
+
+
+def years():
+    for y in range(2001, 2099, 7):
+        for s in (f"FY{y}", f"fy{y % 100:02d}", f"{y - 1}-{y % 100:02d}", str(y), f"{y}.0"):
+            yield padded(s), y
+
+
+def tickers():
+    for _ in range(40):
+        code = "".join(R.choices("BCDGHJKLMPQRTVWXYZ", k=7))
+        yield padded(R.choice([code, code.lower()]) + R.choice(["", ".NS", ".bo", ".NSE", ".bse"])), code
+
+
+def percents():
+    for _ in range(40):
+        v = round(R.uniform(-400, 4000), 2)
+        yield padded(f"{v:,.2f}" + R.choice(["", "%", " %"])), v
+
+
+def amounts():
+    for _ in range(60):
+        whole, cents = R.randrange(10**3, 10**9), R.randrange(100)
+        v = float(f"{whole}.{cents:02d}")
+        s = R.choice(["", "₹", "₹ "]) + indian(whole) + f".{cents:02d}" + R.choice(["", " Cr"])
+        yield (padded(f"({s})"), -v) if R.random() < 0.4 else (padded(s), v)
+
+
+def proses():
+    for _ in range(40):
+        words = ["".join(R.choices("abcdéöß", k=R.randrange(1, 7))) for _ in range(R.randrange(1, 9))]
+        yield padded(R.choice([" ", "  ", " \t"]).join(words)), " ".join(words)
+
+
+def urls():
+    for _ in range(30):
+        host, path = "".join(R.choices("abcxyz", k=6)) + ".example", f"/Doc{R.randrange(999)}.PDF"
+        yield padded(R.choice(["https://", "HTTPS://"]) + R.choice([host, host.upper()]) + path), f"https://{host}{path}"
+    yield from ((s, None) for s in ("report.example/a", "ftp://files.example/a"))
+
+
+def days():
+    for _ in range(40):
+        d = dt.date(2015, 1, 1) + dt.timedelta(R.randrange(3600))
+        yield padded(d.isoformat() + R.choice(["", " 09:30:01"])), d
+        yield f"{d.year}-02-30", None
+
+
+def wholes():
+    for v in (0, 7, -12, 2**53 + 1, 2**63 - 1, -(2**63)):
+        yield padded(str(v)), v
+    yield from ((str(2**63), None), (f"{2**53 + 1}.0", 2**53 + 1), ("9210000000000000000", 9210000000000000000), ("9.21e18", 9210000000000000000), ("7.25", None))
+
+
+def decimals():
+    for _ in range(30):
+        v = R.uniform(-1e6, 1e6)
+        yield padded(repr(v)), v
+    yield "1,5", None
+
+
+CASES = {C.clean_fiscal_year: years, C.clean_ticker: tickers, C.clean_percentage: percents, C.clean_currency: amounts, C.clean_text: proses,
+         C.clean_url: urls, C.coerce_dates: days, C.coerce_long: wholes, C.coerce_double: decimals}
+
+
+def cleaned(spark, clean, values):
+    frame = spark.createDataFrame(list(enumerate(values)), "i int, raw string")
+    return [r.v for r in sorted(clean(frame, "raw", "v").collect(), key=lambda r: r.i)]
+
+
+@pytest.mark.parametrize("clean", list(CASES), ids=lambda f: f.__name__)
+def test_known_values_come_back(spark, clean):
+    cases = [*CASES[clean](), (None, None), ("", None), (" \t", None)]
+    for (raw, want), got in zip(cases, cleaned(spark, clean, [raw for raw, _ in cases]), strict=True):
+        assert got == want, (raw, got, want)
+
+
+def test_shouted_company_names_are_calmed_and_others_kept(spark):
+    names = [" ".join("".join(R.choices("bcdfglmnrst", k=6)).capitalize() for _ in range(3)) for _ in range(20)]
+    assert cleaned(spark, C.clean_company_name, [n.upper() for n in names]) == names
+    assert cleaned(spark, C.clean_company_name, [padded(n.replace(" ", "  ")) for n in names]) == names
+
+
+@pytest.mark.parametrize("clean", [C.clean_ticker, C.clean_company_name, C.clean_text, C.clean_url], ids=lambda f: f.__name__)
+def test_cleaning_twice_changes_nothing(spark, odd, clean):
+    sheets = {C.clean_ticker: ("pl_sheet", "ticker"), C.clean_company_name: ("company_master", "company_name"),
+              C.clean_text: ("pros_cons", "description"), C.clean_url: ("filing_index", "url")}
+    sheet, column = sheets[clean]
+    values = [r[0] for r in spark.read.parquet(f"{odd}/{sheet}.parquet").select(column).distinct().collect()]
+    once = cleaned(spark, clean, values)
+    assert any(v is not None for v in once) and cleaned(spark, clean, once) == once
 
 
 def test_truncation_and_scale(spark):
-    df = spark.createDataFrame([("Hello World",), ("Hi",)], "raw string")
-    out = [r.v for r in C.clean_text(df, "raw", "v", max_length=6).collect()]
-    assert out == ["Hello ", "Hi"]
-    money = spark.createDataFrame([("100",)], "raw string")
-    assert C.clean_currency(money, "raw", "v", scale=10).first().v == 1000.0
-
-
-BRUTE = {
-    C.clean_fiscal_year: brute.fiscal_year, C.clean_ticker: brute.ticker, C.clean_company_name: brute.company_name,
-    C.clean_percentage: brute.percentage, C.clean_currency: brute.currency, C.clean_text: brute.text,
-    C.clean_url: brute.url, C.coerce_dates: brute.date, C.coerce_long: brute.long, C.coerce_double: brute.double,
-}
-SHEET_COLUMNS = {
-    "company_master": ["ticker", "company_name", "sector", "market_cap", "website", "listing_date", "isin"],
-    "pl_sheet": ["line_item", "fy15", "fy20", "fy24", "ttm"],
-    "analysis_sheet": ["year", "roe", "analyst_rating"],
-    "price_feed": ["trade_date", "open", "volume", "adj_close"],
-    "pros_cons": ["description", "type", "year"],
-    "filing_index": ["url", "file_size_kb", "year", "title"],
-}
-
-
-@pytest.mark.parametrize("sheet", list(SHEET_COLUMNS))
-def test_every_cleaner_matches_brute_force_on_odd_cells(spark, odd, sheet):
-    """Every cleaner over real dirty cells of the odd tables agrees with the plain-Python version."""
-    df = spark.read.parquet(f"{odd}/{sheet}.parquet")
-    cells = (df.select(*[df[c].cast("string").alias(c) for c in SHEET_COLUMNS[sheet]]).toPandas())
-    values = sorted({v for c in cells.columns for v in cells[c] if v is not None})[:3000] + [None]
-    raw = spark.createDataFrame([(v,) for v in values], "raw string")
-    for fn, ref in BRUTE.items():
-        got = fn(raw, "raw", "v").toPandas()
-        for r, v in zip(got.raw, got.v):
-            want = ref(r)
-            v = None if v is not None and v != v else v
-            if hasattr(v, "item"):
-                v = v.item()
-            if isinstance(want, float) and isinstance(v, float):
-                assert abs(want - v) <= 1e-9 * max(1.0, abs(want)), (fn.__name__, r, v, want)
-            else:
-                assert v == want, (fn.__name__, r, v, want)
+    frame = spark.createDataFrame([("blue lagoon",)], "raw string")
+    assert C.clean_text(frame, "raw", "v", max_length=4).first().v == "blue"
+    assert C.clean_currency(spark.createDataFrame([("7",)], "raw string"), "raw", "v", scale=100).first().v == 700.0

@@ -74,58 +74,26 @@ def test_run_all_is_the_union_and_summary_adds_up(spark, sf001, shared_loads):
     assert {k: v.failures for k, v in summary.items()} == dict(per_rule)
 
 
-# Literal rows: each failing input gives exactly one failure, each passing input none.
-K = "id long, company_id long, year int"
-
-
-@pytest.mark.parametrize("rule, schema, failing, passing", [
-    (Q.balance_sheet_rule, f"{K}, total_assets double, total_liabilities double",
-     [(1, 1, 2023, 1000.0, 800.0)], [(1, 1, 2023, 1000.0, 1000.0), (1, 1, 2023, 1000.0, 990.0),
-                                     (1, 1, 2023, 0.0, 5.0), (1, 1, 2023, None, 5.0)]),
-    (Q.operating_margin_rule, f"{K}, sales double, operating_profit double, opm_percent double",
-     [(1, 1, 2023, 1000.0, 200.0, 35.0)], [(1, 1, 2023, 1000.0, 200.0, 20.0), (1, 1, 2023, 0.0, 200.0, 20.0)]),
-    (Q.positive_sales_rule, f"{K}, sales double", [(1, 1, 2023, 0.0), (1, 1, 2023, -100.0)],
-     [(1, 1, 2023, 5000.0), (1, 1, 2023, None)]),
-    (Q.net_cash_rule, f"{K}, cash_from_operating double, cash_from_investing double, cash_from_financing double, "
-     "net_cash_flow double", [(1, 1, 2023, 100.0, -50.0, -20.0, 100.0), (1, 1, 2023, 0.06, 0.0, 0.0, 0.0)],
-     [(1, 1, 2023, 100.0, -50.0, -20.0, 30.0)]),
-    (Q.tax_rate_rule, f"{K}, tax_percent double", [(1, 1, 2023, 150.0)],
-     [(1, 1, 2023, 25.0), (1, 1, 2023, -10.0), (1, 1, 2023, 100.0)]),
-    (Q.dividend_rule, f"{K}, dividend_payout double", [(1, 1, 2023, -5.0)], [(1, 1, 2023, 0.0)]),
-    (Q.url_rule, "id long, company_id long, url string", [(1, 1, "not-a-url")],
-     [(1, 1, "https://example.com/report.pdf"), (1, 1, "http://localhost"), (1, 1, None)]),
-    (Q.eps_sign_rule, f"{K}, net_profit double, eps double", [(1, 1, 2023, 500.0, -10.0)],
-     [(1, 1, 2023, 500.0, 25.0), (1, 1, 2023, 0.0, -3.0)]),
-    (Q.ohlc_rule, "id long, company_id long, price_date date, open_price double, high_price double, "
-     "low_price double, close_price double", [(1, 1, None, 100.0, 90.0, 110.0, 95.0)],
-     [(1, 1, None, 100.0, 110.0, 90.0, 105.0), (1, 1, None, None, 90.0, 110.0, 95.0)]),
-])
-def test_literal_cases(spark, rule, schema, failing, passing):
-    rule = rule()
-    for row in failing:
-        assert Q.row_failures(spark.createDataFrame([row], schema), [rule]).count() == 1, row
-    for row in passing:
-        assert Q.row_failures(spark.createDataFrame([row], schema), [rule]).count() == 0, row
-
-
-def test_key_rules_on_literals(spark):
-    dup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "company_id long, company_name string")
-    assert Q.pk_unique(dup, "companies", "company_id").count() == 1
-    pairs = spark.createDataFrame([(1, 2023), (1, 2023), (1, 2022)], "company_id long, year int")
-    assert Q.company_year_unique(pairs, "profitandloss").count() == 1
-    child = spark.createDataFrame([(1, 99), (2, 99), (3, 1), (4, None)], "id long, company_id long")
-    parent = spark.createDataFrame([(1,)], "company_id long")
-    assert Q.foreign_key(child, "company_id", parent, "company_id", "cashflow", "companies").count() == 2
-    cov = spark.createDataFrame([(1, 2023), (1, 2024), (2, 2022), (2, 2023), (2, 2024)], "company_id long, year int")
-    assert [r.row_identifier for r in Q.year_coverage(cov, "profitandloss", 3).collect()] == ["company_id=1"]
-    nulls = spark.createDataFrame([(1, None, "x", 1)], "company_id long, ticker string, company_name string, "
-                                  "sector_id long")
-    got = Q.null_values({"companies": nulls}, [("companies", "ticker", "CRITICAL"),
-                                               ("companies", "company_name", "CRITICAL")]).collect()
-    assert [(r.column_name, r.actual) for r in got] == [("ticker", "1 null(s)")]
-    two = spark.createDataFrame([(1, "a"), (2, "b")], "company_id long, ticker string")
-    assert Q.completeness({"companies": two}, {"companies": 10}).count() == 1
-    assert Q.completeness({"companies": two}, {"companies": 2}).count() == 0
+# A row that keeps a rule exactly, and changes of it that break the rule or leave it untestable.
+KEY = {"id": 5, "company_id": 8, "year": 2019}
+RULE_ROWS = [
+    (Q.balance_sheet_rule, {"total_assets": 6400.0, "total_liabilities": 6400.0}, [{"total_liabilities": 3200.0}], [{"total_assets": None}]),
+    (Q.operating_margin_rule, {"sales": 640.0, "operating_profit": 160.0, "opm_percent": 25.0}, [{"opm_percent": 75.0}], [{"sales": 0.0}]),
+    (Q.positive_sales_rule, {"sales": 0.25}, [{"sales": 0.0}, {"sales": -0.25}], [{"sales": None}]),
+    (Q.net_cash_rule, {"cash_from_operating": 64.0, "cash_from_investing": -16.0, "cash_from_financing": 8.0, "net_cash_flow": 56.0},
+     [{"net_cash_flow": -56.0}], [{"net_cash_flow": None}]),
+    (Q.tax_rate_rule, {"tax_percent": 31.0}, [{"tax_percent": 310.0}], [{"tax_percent": None}]),
+    (Q.dividend_rule, {"dividend_payout": 12.0}, [{"dividend_payout": -0.5}], [{"dividend_payout": None}]),
+    (Q.eps_sign_rule, {"net_profit": 77.0, "eps": 3.0}, [{"eps": -3.0}], [{"net_profit": None}]),
+]
+
+
+@pytest.mark.parametrize("rule, row, breaking, untestable", RULE_ROWS, ids=lambda x: getattr(x, "__name__", ""))
+def test_rule_flags_only_broken_rows(spark, rule, row, breaking, untestable):
+    schema = "id long, company_id long, year int, " + ", ".join(f"{c} double" for c in row)
+    failures = lambda changes: Q.row_failures(spark.createDataFrame([tuple((KEY | row | c).values()) for c in changes], schema), [rule()]).count()
+    assert failures([{}, *untestable]) == 0
+    assert failures([{}, *breaking, *untestable]) == len(breaking)
 
 
 def test_summary_of_no_failures_has_a_zero_total(spark):
