@@ -10,13 +10,15 @@ Layout under a target folder::
     <target>/load_audit_csv          the run's audit as one headed CSV
 
 Every write overwrites a deterministic path, and a table whose ``_done``
-marker exists is not loaded again, so a run stopped at any point and started
-again leaves the same tables and audit rows: nothing is loaded twice.
+marker names the present input files is not loaded again, so a run stopped at
+any point and started again leaves the same tables and audit rows: nothing is
+loaded twice.  New or changed input files are loaded; so are failed tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,7 @@ def audit_row(table_name: str, source_file: str, attempted: int, inserted: int,
         "table_name": table_name, "source_file": source_file,
         "rows_attempted": int(attempted), "rows_inserted": 0 if error is not None else int(inserted),
         "rows_updated": int(updated), "rows_failed": int(failed),
-        "load_timestamp": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        "load_timestamp": dt.datetime.now(dt.timezone.utc),
         "status": status, "error_message": error,
     }
 
@@ -133,17 +135,29 @@ def stage_for(spark: SparkSession, table_name: str, source_dir: str, target_dir:
 
 def load_one(spark: SparkSession, table_name: str, source_dir: str, target_dir: str,
              attempted_policy: str = "all") -> dict:
-    """Load one table; a read error is audited FAILED and raised, a staging error audited FAILED."""
+    """Load one table; any error in reading or writing is audited FAILED, and a missing input is raised too."""
     src = sheet_path(source_dir, dict(LOAD_ORDER)[table_name])
     try:
         staged = stage_for(spark, table_name, source_dir, target_dir)
+        return write_load(spark, staged, target_dir, src, attempted_policy)
     except FileNotFoundError as exc:
-        row = audit_row(table_name, src, 0, 0, 0, error=f"missing input: {exc}")
-        exc.audit_row = row
+        exc.audit_row = audit_row(table_name, src, 0, 0, 0, error=f"missing input: {exc}")
         raise
-    except ValueError as exc:
+    except Exception as exc:
         return audit_row(table_name, src, 0, 0, 0, error=str(exc))
-    return write_load(spark, staged, target_dir, src, attempted_policy)
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """One hash of the names, sizes and change times of all input files."""
+    found = []
+    for _, sheet in LOAD_ORDER:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sheet_path(source_dir, sheet))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def _done_path(target_dir: str, table_name: str) -> str:
@@ -162,26 +176,31 @@ def _publish_audit(spark: SparkSession, target_dir: str, rows: list[dict]) -> No
 def run_full_load(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Load every raw sheet into the curated tables in dependency order.
 
-    Returns one audit row per table.  Tables already finished by an earlier,
-    interrupted run over the same target are not loaded again; their saved
-    audit rows are reused.  A missing input is audited FAILED, the audit is
-    published, and the error is raised.
+    Returns one audit row per table.  Tables already loaded from the same input
+    files into the same target are not loaded again; their saved audit rows are
+    reused.  A missing input is audited FAILED, the audit is published, and the
+    error is raised.
     """
     rows: list[dict] = []
+    inputs = input_fingerprint(spark, source_dir)
     for table_name, _sheet in LOAD_ORDER:
         done = _done_path(target_dir, table_name)
         if path_exists(spark, f"{done}/_SUCCESS"):
-            rows.append(spark.read.parquet(done).first().asDict())
-            continue
+            saved = spark.read.parquet(done).first().asDict()
+            if saved.pop("inputs", None) == inputs:
+                rows.append(saved)
+                continue
         try:
             row = load_one(spark, table_name, source_dir, target_dir)
         except FileNotFoundError as exc:
             rows.append(exc.audit_row)
             _publish_audit(spark, target_dir, rows)
             raise
-        audit_frame(spark, [row]).coalesce(1).write.mode("overwrite").parquet(done)
+        if row["status"] != "FAILED":
+            audit_frame(spark, [row]).withColumn("inputs", F.lit(inputs)).coalesce(1).write.mode("overwrite").parquet(done)
         rows.append(row)
         _publish_audit(spark, target_dir, rows)
+    _publish_audit(spark, target_dir, rows)
     return audit_frame(spark, rows)
 
 

@@ -36,6 +36,7 @@ def write_headed_csv(df: DataFrame, path: str, mode: str = "overwrite", single_f
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
 
 
