@@ -8,6 +8,9 @@ threshold.  The join filters by prefixes under two global token orders:
   and ties broken.  Linked sets must share a token in their prefixes under
   *every* order, so candidates come from the first order's prefixes and must
   also meet in the second's before their full sets are compared.
+* Each set has a short signature: the parity of its tokens under each of a few
+  hundred hash values.  Two signatures differ in no more bits than the sets differ
+  in tokens, so pairs with too many differing bits go before any set is fetched.
 * Rarity comes from fixed-size tables of hashed counters over the whole corpus.
   A collision only moves a shingle in the orders, never a result.
 * A bucket (the classes that share a prefix token) is not expanded into all
@@ -37,6 +40,7 @@ from balancebook.operators.joins import broadcast_if_small
 from balancebook.session import checkpoint_df, release
 
 COUNTERS = 1 << 20
+SIGNATURE = ["s0", "s1", "s2", "s3"]
 _STRIPES = 128
 #: Lists of ids or tokens up to this estimated size are sent to the texts; longer ones are joined by shuffling.
 SMALL_BYTES = 16 << 20
@@ -137,6 +141,12 @@ def _class_id(tokens: np.ndarray) -> int:
     return int(texts.mix(np.array([spread.sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0] >> np.uint64(1))
 
 
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """The parity of the number of tokens under each hash value, as 64-bit words."""
+    odd = np.bincount((texts.mix(tokens) & np.uint64(64 * len(SIGNATURE) - 1)).astype(np.int64), minlength=64 * len(SIGNATURE)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(lists) + 1, np.int32)
     np.cumsum([len(x) for x in lists], out=offsets[1:])
@@ -158,25 +168,31 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, classes, first = [], [], [], []
+            rows, sizes, classes, first, signatures = [], [], [], [], []
             for row, tokens, grades in _sets(batch, words, rare.value):
                 rows.append(row)
                 sizes.append(len(tokens))
                 classes.append(_class_id(tokens) if len(tokens) else None)
                 first.append(prefixes(tokens, grades, percent)[0] if len(tokens) else tokens)
+                signatures.append(signature(tokens))
+            words_of = np.array(signatures, np.int64).reshape(-1, len(SIGNATURE))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 _long_lists(first)], ["doc_id", "text_key", "n_shingles", "class_id", "prefix"])
+                 _long_lists(first), *(pa.array(x) for x in np.ascontiguousarray(words_of.T))],
+                ["doc_id", "text_key", "n_shingles", "class_id", "prefix", *SIGNATURE])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    listed = checkpoint_df(docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>"))
+    listed = checkpoint_df(docs.mapInArrow(
+        describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>, {', '.join(f'{s} long' for s in SIGNATURE)}"))
     buckets = _buckets(listed)
     described = checkpoint_df(listed.drop("prefix"))
     release(listed)
     classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
+    signatures = checkpoint_df(described.where("class_id is not null").groupBy("class_id").agg(
+        F.min("n_shingles").alias("n"), *(F.min(s).alias(s) for s in SIGNATURE)))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = checkpoint_df(pairs)
+        pairs = checkpoint_df(_near_signatures(pairs, signatures, percent))
         sets = _candidate_sets(docs, classes, pairs, words, percent, rare)
         found = _verified(pairs, sets, percent)
         release(pairs, sets)
@@ -186,7 +202,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     labelled = _labelled(buckets, groups)
     release(buckets)
     across = linked(_pairs_across_groups(labelled, percent))
-    release(labelled)
+    release(labelled, signatures)
     label = lambda side: F.coalesce(F.col(f"g{side}.root"), F.col(side)).alias(side)
     joined = (across.join(groups.alias("ga"), F.col("a") == F.col("ga.node"), "left")
               .join(groups.alias("gb"), F.col("b") == F.col("gb.node"), "left").select(label("a"), label("b")))
@@ -252,6 +268,14 @@ def _pairs_with_pivot(buckets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("class_id", "pivot.class_id").alias("a"), F.greatest("class_id", "pivot.class_id").alias("b")).distinct())
 
 
+def _near_signatures(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures differ in no more bits than linked sets of their sizes can differ in tokens."""
+    a, b = signatures.alias("x"), signatures.alias("y")
+    bits = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SIGNATURE), F.lit(0))
+    return (pairs.join(a, F.col("a") == F.col("x.class_id")).join(b, F.col("b") == F.col("y.class_id"))
+            .where((100 + percent) * bits <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+
+
 def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int, rare: Broadcast) -> DataFrame:
     """The full set and second-order prefix of every class in ``pairs``, from one document of each."""
 

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from balancebook.llm.shingle_join import near_copy_groups, one_per_group
+from balancebook.llm.shingle_join import near_copy_groups, one_per_group, signature
 
 
 def brute(rows, words, percent):
@@ -66,3 +67,13 @@ def test_one_document_of_each_group_stays(spark):
     assert out.columns == docs.columns
     kept = {key for key, _, component in brute(rows, 5, 80) if key == component}
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in out.collect()) == [-1, -1, *sorted(kept)]
+
+
+def test_signatures_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 900, 20_000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        b = np.unique(np.concatenate([a[size // 10 :], rng.integers(0, 2**63, size // 20 + 1).astype(np.uint64)]))
+        bits = int(np.bitwise_count(signature(a) ^ signature(b)).sum())
+        assert bits <= len(np.setxor1d(a, b))
+        assert not (signature(a) ^ signature(a[::-1])).any()
