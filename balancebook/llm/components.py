@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancebook.session import checkpoint_df
+from balancebook.session import checkpoint_df, release
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -19,14 +19,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
                                                        F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("e"))
         .select("e.node", "e.near").distinct())
-    labels = checkpoint_df(edges.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("root")))
+    written = checkpoint_df(edges.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("root")))
     while True:
+        labels = written.select("node", "root")
         heard = (edges.join(labels.select(F.col("node").alias("near"), F.col("root").alias("heard")), "near")
                  .groupBy("node").agg(F.min("heard").alias("heard")))
         lower = labels.join(heard, "node").select("node", F.col("root").alias("old"), F.least("root", "heard").alias("via"))
         jump = labels.select(F.col("node").alias("via"), F.col("root").alias("further"))
         moved = checkpoint_df(lower.join(jump, "via", "left").select(
             "node", F.least("via", "further").alias("root"), (F.least("via", "further") < F.col("old")).alias("changed")))
-        labels = moved.select("node", "root")
+        release(written)
+        written = moved
         if moved.where("changed").isEmpty():
-            return labels
+            release(edges)
+            return moved.select("node", "root")

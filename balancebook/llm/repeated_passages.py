@@ -78,12 +78,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
              .dropDuplicates(["doc_id", "text_key", "unit"]))
     release(listed, kept)
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-    return (later.withColumn("run", F.col("unit") - F.row_number().over(in_text))
+    spans = checkpoint_df(later.withColumn("run", F.col("unit") - F.row_number().over(in_text))
             .groupBy("doc_id", "text_key", "run")
             .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
                  F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
             .where(F.col("n_words") >= min_words)
             .select("doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("length"), "n_words", "first_doc_id"))
+    release(later)
+    return spans
 
 
 def _detailed(listed: DataFrame) -> DataFrame:
@@ -94,9 +96,10 @@ def _detailed(listed: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; documents left without a word go."""
-    spans = checkpoint_df(repeated_passages(docs, min_words))
+    spans = repeated_passages(docs, min_words)
     cuts = next(name for n in range(len(docs.columns) + 1) if (name := f"cuts_{n}") not in docs.columns)
     found = checkpoint_df(spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias(cuts)))
+    release(spans)
     found = broadcast_if_small(found, SMALL_BYTES)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"]), "left") \
         .select(*(docs[c] for c in docs.columns), found[cuts])
