@@ -100,11 +100,9 @@ def foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
                            F.lit(f" has no row in {parent_table}")))
 
 
-def duplicates(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """DQ-15: one CRITICAL failure per natural-key value held by two or more rows (NULL keys ignored)."""
-    present = df
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
+def duplicates(df: DataFrame, table: str, keys: list[str], nulls: bool = False) -> DataFrame:
+    """DQ-15: one CRITICAL failure per natural-key value held by two or more rows; NULL is a value only with ``nulls``."""
+    present = df if nulls else df.dropna(subset=keys)
     dup = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = []
     for i, k in enumerate(keys):

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small, join_dimension
+from ..operators.sums import exact_sums
 
 
 def latest_year(df: DataFrame) -> DataFrame:
@@ -115,31 +116,19 @@ def top_eps(pl: DataFrame, companies: DataFrame, sectors: DataFrame, limit: int
     ).orderBy("eps_rank", "ticker")
 
 
-def _exact_sum(c: str) -> Column:
-    # Decimal sums are exact, so totals and averages do not depend on partition order.
-    return F.sum(F.col(c).cast("decimal(38,10)"))
-
-
 def sector_profit(pl: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """Profit by sector over each company's latest P&L year with a net profit."""
     rows = latest_year(pl.select("company_id", "year", "net_profit", "opm_percent")).where(
         F.col("net_profit").isNotNull())
     rows = with_company(rows, companies, sectors)
-    agg = rows.groupBy("sector_name").agg(
-        F.count_distinct("company_id").alias("company_count"),
-        _exact_sum("net_profit").alias("_np_sum"),
-        F.count("net_profit").alias("_np_n"),
-        _exact_sum("opm_percent").alias("_opm_sum"),
-        F.count("opm_percent").alias("_opm_n"),
-        F.min("net_profit").alias("_np_min"),
-        F.max("net_profit").alias("_np_max"),
-    )
+    agg = exact_sums(
+        rows, ["sector_name"], ["net_profit", "opm_percent"], F.count_distinct("company_id").alias("company_count"),
+        F.min("net_profit").alias("least"), F.max("net_profit").alias("greatest"))
     return agg.select(
         "sector_name", F.col("company_count").cast("long").alias("company_count"),
-        r2((F.col("_np_sum") / F.col("_np_n")).cast("double")).alias("avg_net_profit_cr"),
-        r2(F.col("_np_sum").cast("double")).alias("total_net_profit_cr"),
-        r2(F.when(F.col("_opm_n") > 0, (F.col("_opm_sum") / F.col("_opm_n")).cast("double"))).alias("avg_opm_pct"),
-        r2("_np_min").alias("min_net_profit_cr"), r2("_np_max").alias("max_net_profit_cr"),
+        r2("net_profit_mean").alias("avg_net_profit_cr"), r2("net_profit_sum").alias("total_net_profit_cr"),
+        r2("opm_percent_mean").alias("avg_opm_pct"),
+        r2("least").alias("min_net_profit_cr"), r2("greatest").alias("max_net_profit_cr"),
     ).orderBy(F.desc("total_net_profit_cr"), F.asc_nulls_last("sector_name"))
 
 
@@ -246,13 +235,10 @@ def dividend_leaders(pl: DataFrame, ratios: DataFrame, companies: DataFrame, sec
     cands = cands.join(ratios.select("company_id", "year", "dividend_yield"), on=["company_id", "year"], how="left")
     cands = with_company(cands, companies, sectors)
     y = pl.agg(F.max("year").alias("_y"))
-    recent = pl.select("company_id", "year", "dividend_payout").where(F.col("dividend_payout").isNotNull()) \
-        .crossJoin(F.broadcast(y)).where(
-        F.col("year") >= F.col("_y") - (recent_years - 1)
-    ).groupBy("company_id").agg(
-        (_exact_sum("dividend_payout") / F.count("dividend_payout")).cast("double").alias("_avg"),
-        F.count_distinct("year").cast("long").alias("data_years"),
-    )
+    paid = pl.select("company_id", "year", "dividend_payout").where(F.col("dividend_payout").isNotNull()) \
+        .crossJoin(F.broadcast(y)).where(F.col("year") >= F.col("_y") - (recent_years - 1))
+    recent = exact_sums(paid, ["company_id"], ["dividend_payout"]).select(
+        "company_id", F.col("dividend_payout_mean").alias("_avg"), F.col("dividend_payout_n").alias("data_years"))
     keyed = cands.withColumn("div_yield_pct", r2("dividend_yield", 4)).withColumn(
         "div_payout_pct", r2("dividend_payout"))
     kept = keyed.orderBy(F.desc_nulls_last("div_yield_pct"), F.desc("div_payout_pct"), F.asc("ticker")).limit(limit)

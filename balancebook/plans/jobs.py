@@ -19,12 +19,13 @@ from ..operators import reshape as R
 from ..operators.ordering import first_per_key, number_in_order
 from ..schema import (CHILD_TABLES, FINANCIAL_RATIOS, MIN_ROWS, PL_LABELS, PROFITANDLOSS, SOURCE_ORDER,
                       STOCK_PRICES, TABLES)
-from ..session import new_run_dir
+from ..session import checkpoint_df, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import analytics as A
 from . import loads as L
 from . import pipeline as P
+from . import trends as T
 from .raw import RawLoads
 
 # ---------------------------------------------------------------------------
@@ -103,6 +104,47 @@ def sector_opm_quantiles(spark, source_dir):
     return A.sector_opm_quantiles(r.pl, r.companies)
 
 
+def daily_pe(spark, source_dir):
+    """Price-earnings ratio per company and trading day."""
+    r = RawLoads(spark, source_dir)
+    return T.daily_pe(r.prices, r.pl)
+
+
+def profit_growth_runs(spark, source_dir):
+    """Each company's longest run of years with rising profit."""
+    return T.profit_growth_runs(RawLoads(spark, source_dir).pl)
+
+
+def rating_outcomes(spark, source_dir):
+    """How rated shares did in the year after the rating."""
+    r = RawLoads(spark, source_dir)
+    return T.rating_outcomes(r.analysis, r.prices)
+
+
+def sector_price_index(spark, source_dir):
+    """Equal-weighted daily price index per sector."""
+    r = RawLoads(spark, source_dir)
+    return T.sector_price_index(r.prices, r.companies)
+
+
+def sector_year_rollup(spark, source_dir):
+    """Sales and profit totals per sector and fiscal year."""
+    r = RawLoads(spark, source_dir)
+    return T.sector_year_rollup(A.company_year_panel(r.pl, r.bs, r.cf, r.analysis, r.ratios, r.companies), r.sectors)
+
+
+def company_factsheet(spark, source_dir):
+    """One factsheet row per company."""
+    r = RawLoads(spark, source_dir)
+    return T.company_factsheet(r.companies, r.sectors, r.pl, r.prices, r.documents, r.proscons)
+
+
+def restated_figures(spark, source_dir):
+    """Statement figures reported with different values."""
+    r = RawLoads(spark, source_dir)
+    return L.restated_figures(r.sheet("pl_sheet"), r.sheet("bs_sheet"), r.sheet("cf_sheet"), r.company_dim)
+
+
 # ---------------------------------------------------------------------------
 # Cleansing jobs over the raw sheets
 # ---------------------------------------------------------------------------
@@ -204,14 +246,17 @@ def resolve_company_id(spark, source_dir):
 def drop_incomplete_prices(spark, source_dir) -> tuple[DataFrame, DataFrame]:
     """Price rows with a company, date and close, and a one-row count of the dropped rows."""
     r = RawLoads(spark, source_dir)
-    typed = L.clean_prices(r.sheet("price_feed"), r.company_dim)
+    typed = checkpoint_df(L.clean_prices(r.sheet("price_feed"), r.company_dim).select(
+        *SOURCE_ORDER, "company_id", "price_date", "close_price"))
     kept, dropped = R.drop_incomplete(typed, ["company_id", "price_date", "close_price"])
-    return kept.select(*SOURCE_ORDER, "company_id", "price_date", "close_price"), \
-        dropped.agg(F.count(F.lit(1)).alias("dropped_rows"))
+    return kept.select(typed.columns), dropped.agg(F.count(F.lit(1)).alias("dropped_rows"))
 
 
 def drop_incomplete(spark, source_dir):
-    return drop_incomplete_prices(spark, source_dir)[0]
+    """The complete price rows; the number of the others is written to ``dropped_rows`` in the run's folder."""
+    kept, dropped = drop_incomplete_prices(spark, source_dir)
+    dropped.write.parquet(f"{new_run_dir(spark, 'drop-incomplete')}/dropped_rows")
+    return kept
 
 
 def dedup_keep_first(spark, source_dir):
@@ -288,7 +333,10 @@ def _full_load(spark, source_dir) -> str:
 
 
 def delete_cascade(spark, source_dir, sector_name: str = "Banking"):
-    """Delete companies with no market cap and their rows in eight tables; then a sector if unused."""
+    """Delete companies with no market cap and their rows in eight tables; then a sector if unused.
+
+    The new snapshots lie beside ``_refused``, which lists the sector if it is still in use.
+    """
     target = _full_load(spark, source_dir)
     tables = P.curated_tables(spark, target)
     companies = tables["companies"]
@@ -296,8 +344,9 @@ def delete_cascade(spark, source_dir, sector_name: str = "Banking"):
     children = {t: tables[t] for t in CHILD_TABLES}
     kept_companies, kept_children = K.delete_cascade(companies, children, doomed)
     doomed_sector = tables["sectors"].where(F.col("sector_name") == sector_name).select("sector_id")
-    kept_sectors, _refused = K.delete_restricted(tables["sectors"], doomed_sector, kept_companies, "sector_id")
+    kept_sectors, refused = K.delete_restricted(tables["sectors"], doomed_sector, kept_companies, "sector_id")
     snapshot = new_run_dir(spark, "after-delete")
+    refused.write.mode("overwrite").parquet(f"{snapshot}/_refused")
     new = {"companies": kept_companies, "sectors": kept_sectors, **kept_children}
     counts = []
     for name, df in new.items():

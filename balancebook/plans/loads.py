@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import apply_cleaners, clean_currency, clean_percentage, clean_text
 from ..operators.ordering import accept_unique_in_order, first_per_key, number_in_order
-from ..operators.reshape import map_labels, rename_columns, resolve_company_id, unpivot_years
+from ..operators.reshape import map_labels, rename_columns, resolve_company_id, unpivot_years, year_columns
 from ..session import checkpoint_df
 from ..schema import (
     ANALYSIS, BALANCESHEET, BS_LABELS, CASHFLOW, CF_LABELS, COMPANIES, COMPANY_HEADERS, DOCUMENTS,
@@ -166,9 +166,34 @@ def number_companies(staged: Staged) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def statement_cells(resolved: DataFrame, labels: dict[str, str], percent_cols: list[str] | None = None,
+                    measure: str | None = None) -> DataFrame:
+    """Every year cell of known companies: ``company_id``, ``year``, ``_target`` (measure), source order and ``_v``.
+
+    A sheet without a ``line_item`` column holds one measure, which ``measure`` names.
+    """
+    if "line_item" in resolved.columns:
+        target = map_labels(F.col("line_item"), labels)
+    elif measure in labels.values():
+        target = F.lit(measure)
+    else:
+        raise ValueError(f"a sheet without line items needs one of the measures {sorted(set(labels.values()))}, not {measure}")
+    if not year_columns(resolved):
+        raise ValueError("the sheet has no year column")
+    known = resolved.where(F.col("company_id").isNotNull()).withColumn("_target", target).where(F.col("_target").isNotNull())
+    long = unpivot_years(known, ["company_id", "_target", *SOURCE_ORDER], "_cell")
+    # Parse in long form (two cleaner chains instead of one per measure), then
+    # pick per measure: parsing the first row's cell equals picking the first
+    # row's parsed value.
+    long = clean_percentage(long, "_cell", "_pct")
+    long = clean_currency(long, "_cell", "_money")
+    return long.withColumn("_v", F.when(F.col("_target").isin(percent_cols or []), F.col("_pct"))
+                           .otherwise(F.col("_money")))
+
+
 def stage_statement(
     sheet: DataFrame, company_dim: DataFrame, table: Table, labels: dict[str, str],
-    percent_cols: list[str] | None = None, enforce: bool = True, pick: str = "first",
+    percent_cols: list[str] | None = None, enforce: bool = True, pick: str = "first", measure: str | None = None,
 ) -> Staged:
     """Wide yearly statement to one typed row per company and fiscal year.
 
@@ -176,24 +201,16 @@ def stage_statement(
     year and measure the value is the cell of the first row in source order
     carrying that measure's label (``pick="last"`` takes the last row instead),
     even if the cell is empty.  One aggregate does the pick for all measures,
-    with map-side partial aggregation.
+    with map-side partial aggregation.  ``measure`` names what a sheet without
+    ``line_item`` holds; the table's other measures are then NULL.
     """
-    percent_cols = percent_cols or []
+    if "ticker" not in sheet.columns:
+        raise ValueError("the sheet has no ticker column")
     resolved = resolve_company_id(sheet, company_dim)
     dropped = resolved.where(F.col("company_id").isNull()).select(
         *SOURCE_ORDER, "ticker", F.lit("unknown company").alias("drop_reason")
     )
-    known = resolved.where(F.col("company_id").isNotNull()).withColumn(
-        "_target", map_labels(F.col("line_item"), labels)
-    ).where(F.col("_target").isNotNull())
-    long = unpivot_years(known, ["company_id", "_target", *SOURCE_ORDER], "_cell")
-    # Parse in long form (two cleaner chains instead of one per measure), then
-    # pick per measure: parsing the first row's cell equals picking the first
-    # row's parsed value.
-    long = clean_percentage(long, "_cell", "_pct")
-    long = clean_currency(long, "_cell", "_money")
-    long = long.withColumn("_v", F.when(F.col("_target").isin(percent_cols), F.col("_pct"))
-                           .otherwise(F.col("_money")))
+    long = statement_cells(resolved, labels, percent_cols, measure)
     pick_fn = F.min_by if pick == "first" else F.max_by
     measures = [c for c in table.names if c not in ("company_id", "year")]
     ordered = F.struct(*[F.col(c) for c in SOURCE_ORDER])
@@ -205,16 +222,37 @@ def stage_statement(
     return Staged(table, staged, dropped, sheet, ["company_id", "year"])
 
 
-def stage_profitloss(pl_sheet, company_dim, enforce=True, pick="first") -> Staged:
-    return stage_statement(pl_sheet, company_dim, PROFITANDLOSS, PL_LABELS, PL_PERCENT_COLUMNS, enforce, pick)
+def stage_profitloss(pl_sheet, company_dim, enforce=True, pick="first", measure="sales") -> Staged:
+    return stage_statement(pl_sheet, company_dim, PROFITANDLOSS, PL_LABELS, PL_PERCENT_COLUMNS, enforce, pick, measure)
+
+
+def stage_balancesheet(bs_sheet, company_dim, enforce=True, measure=None) -> Staged:
+    return stage_statement(bs_sheet, company_dim, BALANCESHEET, BS_LABELS, None, enforce, measure=measure)
 
 
-def stage_balancesheet(bs_sheet, company_dim, enforce=True) -> Staged:
-    return stage_statement(bs_sheet, company_dim, BALANCESHEET, BS_LABELS, None, enforce)
+def stage_cashflow(cf_sheet, company_dim, enforce=True, measure=None) -> Staged:
+    return stage_statement(cf_sheet, company_dim, CASHFLOW, CF_LABELS, None, enforce, measure=measure)
 
 
-def stage_cashflow(cf_sheet, company_dim, enforce=True) -> Staged:
-    return stage_statement(cf_sheet, company_dim, CASHFLOW, CF_LABELS, None, enforce)
+def restated_figures(pl_sheet: DataFrame, bs_sheet: DataFrame, cf_sheet: DataFrame, company_dim: DataFrame) -> DataFrame:
+    """Statement figures that were reported with different values, with the first and the last one.
+
+    A report is any cell that parses to a number; empty and unreadable cells are none.  One grouped aggregate
+    per sheet finds them, without ordering the reports of a figure.
+    """
+    found = []
+    order = F.struct(*SOURCE_ORDER)
+    for sheet, table, labels, percents in (
+            (pl_sheet, PROFITANDLOSS, PL_LABELS, PL_PERCENT_COLUMNS), (bs_sheet, BALANCESHEET, BS_LABELS, None),
+            (cf_sheet, CASHFLOW, CF_LABELS, None)):
+        cells = _stage_table(statement_cells(resolve_company_id(sheet, company_dim), labels, percents).select(
+            "company_id", "year", F.col("_target").alias("measure"), *SOURCE_ORDER, "_v"), True)
+        found.append(cells.where("_v is not null").groupBy("company_id", "year", "measure").agg(
+            F.min_by("_v", order).alias("first_value"), F.max_by("_v", order).alias("last_value"),
+            F.count("*").alias("reports"), F.min("_v").alias("least"), F.max("_v").alias("greatest"),
+        ).where("least < greatest").select(F.lit(table.name).alias("table_name"), "company_id", "year", "measure",
+                                           "first_value", "last_value", "reports"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 # ---------------------------------------------------------------------------

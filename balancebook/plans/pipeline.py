@@ -147,6 +147,22 @@ def load_one(spark: SparkSession, table_name: str, source_dir: str, target_dir:
         return audit_row(table_name, src, 0, 0, 0, error=str(exc))
 
 
+def load_statement_sheet(spark: SparkSession, sheet: DataFrame, table_name: str, company_dim: DataFrame, target_dir: str,
+                         source_file: str, measure: str | None = None) -> dict:
+    """Load one yearly statement sheet, which may lack line items and then holds only ``measure``; return its audit row.
+
+    Without ``measure``, such a sheet holds sales if the table is ``profitandloss`` and is audited FAILED otherwise.
+    So is a sheet without a ticker or year column.
+    """
+    stage = {"profitandloss": L.stage_profitloss, "balancesheet": L.stage_balancesheet, "cashflow": L.stage_cashflow}[table_name]
+    try:
+        row = write_load(spark, stage(sheet, company_dim, **({"measure": measure} if measure else {})), target_dir, source_file)
+    except Exception as exc:
+        row = audit_row(table_name, source_file, 0, 0, 0, error=str(exc))
+    _publish_audit(spark, target_dir, [row])
+    return row
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """One hash of the names, sizes and change times of all input files."""
     found = []
