@@ -420,10 +420,13 @@ def load_prosandcons(spark, source_dir):
 
 def load_flat_table(spark, source_dir, sheet: str = "ratio_sheet", table: str = "financial_ratios",
                     header_map: dict[str, str] | None = None):
-    """Generic flat load with no rule enforced: every row with a known company is kept."""
+    """Generic flat load with no rule enforced: every row with a known company is kept; a failed load gives no rows."""
     r = RawLoads(spark, source_dir)
-    staged = L.stage_flat(r.sheet(sheet), r.company_dim, TABLES[table], header_map, enforce=False)
-    return staged.accepted
+    target = new_run_dir(spark, f"load-{table}")
+    audit = P.load_flat_sheet(spark, r.sheet(sheet), table, r.company_dim, target, sheet, header_map)
+    if audit["status"] == "FAILED":
+        return spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in TABLES[table].columns))
+    return read_table(spark, target, table).select(*TABLES[table].names)
 
 
 def load_audit(spark, source_dir):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,8 +156,23 @@ def load_statement_sheet(spark: SparkSession, sheet: DataFrame, table_name: str,
     So is a sheet without a ticker or year column.
     """
     stage = {"profitandloss": L.stage_profitloss, "balancesheet": L.stage_balancesheet, "cashflow": L.stage_cashflow}[table_name]
+    named = {"measure": measure} if measure else {}
+    return _load_audited(spark, lambda: stage(sheet, company_dim, **named), table_name, target_dir, source_file)
+
+
+def load_flat_sheet(spark: SparkSession, sheet: DataFrame, table_name: str, company_dim: DataFrame, target_dir: str,
+                    source_file: str, header_map: dict[str, str] | None = None) -> dict:
+    """Load every row of a known company from a flat sheet, with no rule enforced; return its audit row.
+
+    A header that names no column of the table is audited FAILED, and nothing is stored.
+    """
+    return _load_audited(spark, lambda: L.stage_flat(sheet, company_dim, TABLES[table_name], header_map, enforce=False),
+                         table_name, target_dir, source_file)
+
+
+def _load_audited(spark: SparkSession, stage: Callable[[], L.Staged], table_name: str, target_dir: str, source_file: str) -> dict:
     try:
-        row = write_load(spark, stage(sheet, company_dim, **({"measure": measure} if measure else {})), target_dir, source_file)
+        row = write_load(spark, stage(), target_dir, source_file)
     except Exception as exc:
         row = audit_row(table_name, source_file, 0, 0, 0, error=str(exc))
     _publish_audit(spark, target_dir, [row])

@@ -113,6 +113,16 @@ def test_sheet_without_line_items(spark, dim, tmp_path):
     assert load(sheet.drop("fy15", "fy16"), "profitandloss", "e")["status"] == "FAILED"
 
 
+def test_flat_sheet_with_unknown_header_fails_without_rows(spark, dim, tmp_path):
+    sheet = spark.createDataFrame([("f", 2, "AAAAAAA", "2023.0", "1.5"), ("f", 3, "AAAAAAA", "2023.0", "1.5"), ("f", 4, "NOBODYX", "2023", "2")],
+                                  "source_file string, row_num long, ticker string, year string, pe_ratio string")
+    load = lambda df, name: P.load_flat_sheet(spark, df, "financial_ratios", dim, str(tmp_path / name), "f")
+    assert load(sheet, "a")["rows_inserted"] == 2
+    assert rows(spark.read.parquet(str(tmp_path / "a/financial_ratios")).select("company_id", "year", "pe_ratio", "pb_ratio"), "year") == [(1, 2023, 1.5, None)] * 2
+    failed = load(sheet.withColumnRenamed("pe_ratio", "P/E"), "b")
+    assert failed["status"] == "FAILED" and "P/E" in failed["error_message"] and not (tmp_path / "b/financial_ratios").exists()
+
+
 def test_stored_tables_with_planted_faults(spark, tmp_path):
     spark.createDataFrame([(1, "AA", "A", 5), (2, None, "B", None), (3, None, "C", None)],
                           "company_id long, ticker string, company_name string, sector_id long").write.parquet(str(tmp_path / "companies"))
