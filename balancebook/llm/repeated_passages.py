@@ -1,11 +1,19 @@
 """Removal of passages that occur more than once in a corpus.
 
-Texts are cut into units: sentences, ended by ``.``, ``!``, ``?`` or a line
-break, because pasted passages often start in the middle of a line.  A unit is
-normalised to its lower-cased words and hashed.  Digests are grouped over the
-whole corpus; the occurrence ranked first (smallest doc_id, then position) stays
-and later ones go, if enough neighbouring repeated units stand together.  Short
-sentences that recur by chance therefore stay.
+A passage counts as repeated where ``min_words`` words in a row, compared in lower
+case, stood earlier: in a document with a smaller doc_id, or further up in the same
+text.  The first occurrence stays and later ones go, from their first shared word to
+their last, whatever text surrounds them and wherever sentences end.
+
+Comparing the ``min_words`` words at every place of every text would move many times
+the corpus.  Equal windows have the same smallest hash of a few neighbouring words,
+their key, so only windows whose key recurs can be repeated:
+
+* Neighbouring windows that have their key at the same place form one unit.  Keys are
+  counted over the corpus, and bit tables of bounded size hold those that recur.
+* Where all units of a key are equal, units are compared whole.  Where they differ, as
+  at the ends of a passage, their windows are compared one by one.
+* Two keys with the same bit only send more rows to be compared, never change a result.
 
 Rows that repeat both doc_id and text count as one document and are cut alike.
 NULL or blank texts have no units.  An empty table gives an empty result.
@@ -26,74 +34,131 @@ from balancebook.operators.joins import broadcast_if_small
 from balancebook.session import checkpoint_df, release
 
 SMALL_BYTES = 16 << 20
+#: Bits for each recurring key, and the most that a table has (16 MB).
+KEY_BITS, MOST_BITS = 16, 1 << 27
+
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Index of the smallest of each ``width`` neighbouring values, the first of equal ones."""
+    best, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[right] < values[left], right, left)
+        size += step
+    return best
 
-def sentence_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Units of a block of texts: row, digest, first byte and end byte in the block, and number of words."""
-    hashes, starts, ends, first_word = texts.words(data, offsets)
-    if not len(hashes):
+
+def window_units(hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Units of a block of texts, given its word hashes: key, first word and end word in the block."""
+    if len(hashes) < size:
         none = np.zeros(0, np.int64)
-        return none, none.view(np.uint64), none, none, none
-    breaks = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((data == 10) | (data == 13), out=breaks[1:])
-    closes = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8))
-    closes[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
-    closes[first_word[1:][np.diff(first_word) > 0] - 1] = True
-    last = np.flatnonzero(closes)
-    first = np.concatenate([[0], last[:-1] + 1])
-    rows = np.searchsorted(first_word, first, "right") - 1
-    return rows, texts.sequence_hashes(hashes, first, last + 1), starts[first], ends[last], last + 1 - first
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, offsets in texts.blocks(batch.column(2)):
-            rows, digests, starts, ends, sizes = sentence_units(data, offsets)
-            chars = np.zeros(len(data) + 1, np.int64)
-            np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
-            at = offsets[rows]
-            bounds = pa.array(np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (
-                digests.view(np.int64), (chars[starts] - chars[at]).astype(np.int32),
-                (chars[ends] - chars[starts]).astype(np.int32), sizes.astype(np.int32))]
-            own = batch.select([0, 1]).slice(row, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([*own.columns, *lists], ["doc_id", "text_key", "digest", "start", "length", "n_words"])
+        return none.view(np.uint64), none, none
+    few = max(1, size * 2 // 5)
+    at = np.arange(len(hashes) - few + 1)
+    keys = texts.sequence_hashes(hashes, at, at + few)
+    least = _least(keys, size - few + 1)
+    text_end = np.repeat(first_word[1:], np.diff(first_word))
+    windows = np.flatnonzero(np.arange(len(least)) + size <= text_end[: len(least)])
+    least = least[windows]
+    opens = np.ones(len(windows), bool)
+    opens[1:] = least[1:] != least[:-1]
+    closes = np.ones(len(windows), bool)
+    closes[:-1] = opens[1:]
+    return keys[least[opens]], windows[opens], windows[closes] + size
+
+
+def _recurring_keys(docs: DataFrame, size: int) -> np.ndarray:
+    """Two bit tables by the last bits of a key: whether it recurs, and whether its units differ."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in texts.blocks(batch.column(0)):
+                hashes, _, _, first_word = texts.words(data, offsets)
+                keys, first, end = window_units(hashes, first_word, size)
+                digests = texts.sequence_hashes(hashes, first, end)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64))], ["key", "digest"])
+
+    recurring = checkpoint_df(docs.select("text").mapInArrow(keyed, "key long, digest long").groupBy("key")
+                              .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+                              .where("n > 1").select("key", F.expr("low <> high").alias("differ")))
+    bits = min(MOST_BITS, 1 << max(6, (KEY_BITS * recurring.count()).bit_length()))
+    slots = recurring.select("differ", F.expr(f"key & {bits - 1}L").alias("slot"))
+    found = (slots.select("differ", F.expr("slot div 64").alias("at"), F.expr("shiftleft(1L, int(slot % 64))").alias("bit"))
+             .groupBy("at").agg(F.expr("bit_or(bit)").alias("recurs"), F.expr("bit_or(if(differ, bit, 0L))").alias("differs")).toArrow())
+    release(recurring)
+    tables = np.zeros((2, bits // 64), np.uint64)
+    for table, name in zip(tables, ("recurs", "differs"), strict=True):
+        table[found["at"].to_numpy()] = found[name].to_numpy().view(np.uint64)
+    return tables
+
+
+def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys & np.uint64(64 * len(table) - 1)
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _compared_units(docs: DataFrame, size: int) -> DataFrame:
+    """The units and single windows that may be repeated, with their digest and place in words and characters."""
+    tables = docs.sparkSession.sparkContext.broadcast(_recurring_keys(docs, size))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recurs, differs = tables.value
+        for batch in batches:
+            for row, data, offsets in texts.blocks(batch.column(2)):
+                hashes, starts, ends, first_word = texts.words(data, offsets)
+                keys, first, end = window_units(hashes, first_word, size)
+                may = _has(recurs, keys)
+                keys, first, end = keys[may], first[may], end[may]
+                single = _has(differs, keys)
+                parts = np.where(single, end - first - size + 1, 1)
+                nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                first = np.repeat(first, parts) + nth
+                end = np.where(np.repeat(single, parts), first + size, np.repeat(end, parts))
+                rows = np.searchsorted(first_word, first, "right") - 1
+                chars = np.zeros(len(data) + 1, np.int64)
+                np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
+                start = chars[starts[first]]
+                numbers = (first - first_word[rows], end - first, start - chars[offsets[rows]], chars[ends[end - 1]] - start)
+                own = batch.select([0, 1]).take(pa.array(row + rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(texts.sequence_hashes(hashes, first, end).view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers)],
+                    ["doc_id", "text_key", "digest", "word", "n_words", "start", "length"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return checkpoint_df(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        listed, f"doc_id {id_type}, text_key long, digest long, word int, n_words int, start int, length int"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``length`` (characters), ``n_words``, ``first_doc_id``.
 
-    A span is a run of neighbouring units that all occurred before, of at least ``min_words`` words together.
-    ``first_doc_id`` is the smallest document that keeps one of its units; ``text_key`` is ``xxhash64(text)``.
+    Every run of at least ``min_words`` words that stood earlier lies in a span; runs that touch form one.
+    ``first_doc_id`` is the smallest document that has a part of it first; ``text_key`` is ``xxhash64(text)``.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    listed = checkpoint_df(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        _units, f"doc_id {id_type}, text_key long, digest array<long>, start array<int>, length array<int>, n_words array<int>"))
-    place = F.struct("doc_id", "text_key", "unit")
-    units = listed.select("doc_id", "text_key", F.posexplode("digest").alias("unit", "digest"))
+    units = _compared_units(docs, min_words)
+    place = F.struct("doc_id", "text_key", "word")
     kept = checkpoint_df(units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                          .where("kept <> last").select("digest", "kept"))
-    later = checkpoint_df(_detailed(listed).join(broadcast_if_small(kept, SMALL_BYTES), "digest").where(~place.eqNullSafe(F.col("kept")))
-             .select("doc_id", "text_key", "unit", "start", "length", "n_words", F.col("kept.doc_id").alias("first_doc_id"))
-             .dropDuplicates(["doc_id", "text_key", "unit"]))
-    release(listed, kept)
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-    spans = checkpoint_df(later.withColumn("run", F.col("unit") - F.row_number().over(in_text))
-            .groupBy("doc_id", "text_key", "run")
-            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
-                 F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
-            .select("doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("length"), "n_words", "first_doc_id"))
-    release(later)
+    # In a text that repeats itself at once, a window that overlaps its first occurrence would cut into that.
+    overlaps = (F.struct("doc_id", "text_key").eqNullSafe(F.struct(F.col("kept.doc_id"), F.col("kept.text_key")))
+                & (F.col("word") - F.col("kept.word") < min_words))
+    later = (units.join(broadcast_if_small(kept, SMALL_BYTES), "digest").where(~overlaps)
+             .select("doc_id", "text_key", "word", (F.col("word") + F.col("n_words")).alias("end_word"),
+                     "start", (F.col("start") + F.col("length")).alias("end"), F.col("kept.doc_id").alias("first_doc_id")))
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("word", "end_word")
+    spans = checkpoint_df(
+        later.withColumn("opens", F.coalesce(F.col("word") > F.lag("end_word").over(in_text), F.lit(True)).cast("int"))
+        .withColumn("span", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("doc_id", "text_key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("word"), F.max("end_word").alias("end_word"),
+             F.min("first_doc_id").alias("first_doc_id"))
+        .select("doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("length"),
+                (F.col("end_word") - F.col("word")).cast("long").alias("n_words"), "first_doc_id"))
+    release(units, kept)
     return spans
 
 
-def _detailed(listed: DataFrame) -> DataFrame:
-    at = lambda name: F.element_at(name, F.col("unit") + 1).alias(name)
-    return (listed.select("*", F.posexplode("digest").alias("unit", "d"))
-            .select("doc_id", "text_key", "unit", F.col("d").alias("digest"), at("start"), at("length"), at("n_words")))
-
-
 def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; documents left without a word go."""
     spans = repeated_passages(docs, min_words)

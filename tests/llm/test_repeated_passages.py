@@ -23,13 +23,48 @@ def test_first_occurrence_stays_and_offsets_hold(spark):
     docs = spark.createDataFrame(rows + [(90, None, None), (91, "", "x"), (92, " \n", "x")], SCHEMA)
     spans = repeated_passages(docs).collect()
     assert {s.doc_id for s in spans} == {i for i in range(30) if i % 3 == 1} - {1}
-    inner = passage.split(". ", 1)[1]  # the first sentence merges with the words before it
     for s in spans:
-        assert texts[s.doc_id][s.start : s.start + s.length] == inner and s.first_doc_id == 1
+        assert texts[s.doc_id][s.start : s.start + s.length] == passage and s.first_doc_id == 1
     out = {row.doc_id: row.text for row in without_repeats(docs).collect()}
     assert out.keys() == {*texts, 90, 91, 92}
     for i, text in texts.items():
-        assert out[i] == (text.replace(inner, "") if i % 3 == 1 and i != 1 else text)
+        assert out[i] == (text.replace(passage, "") if i % 3 == 1 and i != 1 else text)
+
+
+def test_one_long_sentence_in_the_middle_of_lines(spark):
+    r = random.Random(7)
+    words = lambda n: " ".join(f"w{r.randrange(10**9)}" for _ in range(n))
+    passages = [words(n) for n in (19, 20, 21, 33, 76)]
+    rows = [(10 * i + j, f"{words(9)} {p} {words(9)}", "") for i, p in enumerate(passages) for j in range(3)]
+    texts = {i: t for i, t, _ in rows}
+    found = {s.doc_id: (texts[s.doc_id][s.start : s.start + s.length], s.n_words, s.first_doc_id)
+             for s in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {10 * i + j: (p, len(p.split()), 10 * i) for i, p in enumerate(passages) if i for j in (1, 2)}
+
+
+def test_same_words_as_comparing_every_window(spark):
+    r = random.Random(8)
+    pool = [r.choice("abcdefgh") + str(r.randrange(60)) for _ in range(400)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for _ in range(r.randrange(1, 6)):
+            at = r.randrange(380)
+            parts += pool[at : at + r.randrange(1, 50)] * r.choice((1, 1, 1, 3))
+        texts.append(parts)
+    texts += [["la"] * 100, ["la"] * 45, ["la", "li", "lo"] * 30]
+    first, expected = {}, set()
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 19):
+            doc, place = first.setdefault(tuple(words[at : at + 20]), (i, at))
+            if doc != i or at - place >= 20:
+                expected |= {(i, at + k) for k in range(20)}
+    docs = spark.createDataFrame([(i, " ".join(words), "") for i, words in enumerate(texts)], SCHEMA).repartition(5)
+    found = []
+    for s in repeated_passages(docs).collect():
+        before = " ".join(texts[s.doc_id])[: s.start].count(" ")
+        found += [(s.doc_id, before + k) for k in range(s.n_words)]
+    assert len(found) == len(set(found)) and set(found) == expected
 
 
 def test_copies_repeated_rows_and_ids(spark):
