@@ -20,8 +20,11 @@ from balancebook.session import checkpoint_df
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without an identifiable language go."""
-    return identify_languages(docs, language_samples(docs)).where(f"lang_pred <> '{UNKNOWN}'").select(docs.columns)
+    """Documents without an identifiable language go; where no samples tell languages apart, only those without a letter."""
+    samples = language_samples(docs)
+    if not samples:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return identify_languages(docs, samples).where(f"lang_pred <> '{UNKNOWN}'").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
