@@ -187,7 +187,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     buckets = _buckets(listed)
     described = checkpoint_df(listed.drop("prefix"))
     release(listed)
-    classes = described.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("first_doc"))
+    classes = described.where("class_id is not null").groupBy("class_id").agg(
+        F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("member"))
     signatures = checkpoint_df(described.where("class_id is not null").groupBy("class_id").agg(
         F.min("n_shingles").alias("n"), *(F.min(s).alias(s) for s in SIGNATURE)))
 
@@ -293,8 +294,9 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
                 [pa.array(ids, pa.int64()), _long_lists(seconds), pa.array(packed, pa.binary())], ["class_id", "second", "tokens"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    chosen = checkpoint_df(classes.join(wanted, "class_id", "left_semi").select(F.col("first_doc").alias("doc_id")))
-    found = docs.join(broadcast_if_small(chosen, SMALL_BYTES), "doc_id", "left_semi").select("doc_id", "text")
+    chosen = checkpoint_df(classes.join(wanted, "class_id", "left_semi").select("member.*"))
+    side = broadcast_if_small(chosen, SMALL_BYTES)
+    found = docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]) & (docs["text_key"] == side["text_key"]), "left_semi").select("doc_id", "text")
     return checkpoint_df(found.mapInArrow(full, "class_id long, second array<long>, tokens binary"))
 
 

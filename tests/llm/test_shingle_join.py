@@ -69,6 +69,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in out.collect()) == [-1, -1, *sorted(kept)]
 
 
+def test_near_copies_without_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[1:]), "another text of its own"]
+    docs = spark.createDataFrame([(None, t) for t in texts + texts[:1]], "doc_id long, text string").repartition(4)
+    out = [row.text for row in one_per_group(docs).collect()]
+    assert len(out) == 2 and texts[3] in out
+
+
 def test_signatures_never_differ_more_than_the_sets():
     rng = np.random.default_rng(5)
     for size in (0, 1, 40, 900, 20_000):
