@@ -22,10 +22,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     ``max_chars`` are not sampled.  Ids are ranked before their texts are fetched, so a frequent label moves only
     ids.  An id with several labels counts under the smallest.
     """
-    ranked = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     able = docs.where(F.length("text").between(1, max_chars)).select("doc_id").distinct()
     usable = (labels.where("label is not null and doc_id is not null").where(~held_out())
               .groupBy("doc_id").agg(F.min("label").alias("label")).join(able, "doc_id"))
-    chosen = usable.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= per_label).select("doc_id", "label")
+    chosen = _first_ids(few_per_part(usable, per_label), per_label, "label").select("doc_id", "label")
     found = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars)).join(F.broadcast(chosen), "doc_id")
     return found.dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
+
+
+def few_per_part(usable: DataFrame, per_label: int) -> DataFrame:
+    """Of each partition's ids at most ``per_label`` of each label, so that no task ranks all ids of a frequent label."""
+    return _first_ids(usable.withColumn("part", F.spark_partition_id()), per_label, "label", "part")
+
+
+def _first_ids(ids: DataFrame, n: int, *groups: str) -> DataFrame:
+    ranked = Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return ids.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= n).drop("place")
