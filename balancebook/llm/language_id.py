@@ -26,19 +26,20 @@ from balancebook.llm import texts
 from balancebook.llm.samples import labelled_texts
 
 UNKNOWN = "und"
-#: Distinct letters with a symbol of their own; rarer ones share one.
-LETTERS = 62
+#: Symbols whose transitions are stored for every state: blanks, unknown letters and the most frequent letters.
+#: Those of rarer letters, of which some scripts have thousands, are stored only where they exist.
+WIDTH = 64
 PIECE = 256
 
 
 def symbol_table(samples: tuple[tuple[str, str], ...]) -> np.ndarray:
-    """The symbol of every code point: 0 for non-letters, 1 for rare letters, then the samples' frequent letters."""
+    """The symbol of every code point: 0 for non-letters, 1 for letters of no sample, then the samples' letters, frequent ones first."""
     counts = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
-    frequent = {c: i + 2 for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])}
-    table = np.zeros(0x110000, np.uint8)
+    known = {c: i + 2 for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0])))}
+    table = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         if (c := chr(code)).isalpha():
-            table[code] = frequent.get(c.lower(), 1)
+            table[code] = known.get(c.lower(), 1)
     return table
 
 
@@ -50,10 +51,11 @@ def to_symbols(codes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nda
     return symbols[keep], keep
 
 
-def phrase_steps(sample: np.ndarray, width: int) -> np.ndarray:
+def phrase_steps(sample: np.ndarray, width: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Transitions of the sample's suffix automaton, by ``state * width + symbol``, as ``next state * 2 + new phrase``.
 
-    Where no match goes on, the symbol starts a new phrase from the root.
+    Where no match goes on, the symbol starts a new phrase from the root.  Transitions by symbols from ``width`` on
+    come apart, for ``rare_steps``: sorted keys of state and symbol, and next states.
     """
     following, link, length = [{}], [-1], [0]
     last = 0
@@ -84,18 +86,38 @@ def phrase_steps(sample: np.ndarray, width: int) -> np.ndarray:
     steps[:] = [2 * following[0].get(symbol, 0) + 1 for symbol in range(width)]
     at = np.repeat(np.arange(len(following)), [len(x) for x in following])
     pairs = np.array([pair for x in following for pair in x.items()], np.int64).reshape(-1, 2)
-    steps[at, pairs[:, 0]] = 2 * pairs[:, 1]
-    return steps.ravel()
+    rare = pairs[:, 0] >= width
+    steps[at[~rare], pairs[~rare, 0]] = 2 * pairs[~rare, 1]
+    keys = np.append(_rare_keys(at[rare], pairs[rare, 0]), np.iinfo(np.int64).max)
+    order = np.argsort(keys)
+    return steps.ravel(), (keys[order], np.append(pairs[rare, 1], 0)[order])
+
+
+def _rare_keys(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return (states << 21) | symbols
+
+
+def rare_steps(rare: tuple[np.ndarray, np.ndarray], states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Steps as in ``phrase_steps`` from ``states`` by symbols that its table doesn't hold."""
+    keys, following = rare
+    steps = np.ones(len(states), np.int64)
+    symbols = symbols.astype(np.int64)
+    root = np.searchsorted(keys, symbols)
+    known = np.flatnonzero(keys[root] == symbols)  # other letters aren't in the sample
+    wanted = _rare_keys(states[known], symbols[known])
+    at = np.searchsorted(keys, wanted)
+    steps[known] = np.where(keys[at] == wanted, 2 * following[at], 2 * following[root[known]] + 1)
+    return steps
 
 
 @lru_cache(maxsize=1)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[np.ndarray, float]]]:
+def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[np.ndarray, tuple[np.ndarray, np.ndarray], float]]]:
     """The symbol table, and per language the transitions and the logarithm of the sample's size; kept per process."""
     table = symbol_table(samples)
     parsers = []
     for _, text in samples:
         sample, _ = to_symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32), table)
-        parsers.append((phrase_steps(sample, LETTERS + 2), float(np.log2(len(sample) + 2))))
+        parsers.append((*phrase_steps(sample, WIDTH), float(np.log2(len(sample) + 2))))
     return table, parsers
 
 
@@ -116,15 +138,19 @@ def phrase_rates(data: np.ndarray, offsets: np.ndarray, samples: tuple[tuple[str
     order = np.argsort(-lengths, kind="stable")
     rows, lengths, starts = rows[order], lengths[order], (bounds[rows] + nth * PIECE)[order]
     active = np.searchsorted(-lengths, -np.arange(PIECE), "left")  # pieces longer than each position
-    padded = np.concatenate([symbols, np.zeros(PIECE, np.uint8)])
-    columns = np.ascontiguousarray(padded[starts[None, :] + np.arange(PIECE)[:, None]]) if len(starts) else np.zeros((PIECE, 0), np.uint8)
+    padded = np.concatenate([symbols, np.zeros(PIECE, np.int32)])
+    columns = np.ascontiguousarray(padded[starts[None, :] + np.arange(PIECE)[:, None]]) if len(starts) else np.zeros((PIECE, 0), np.int32)
+    seldom = [np.flatnonzero(columns[t, : active[t]] >= WIDTH) for t in range(PIECE)]
+    common = np.where(columns < WIDTH, columns, 1).astype(np.uint8)
     rates = np.zeros((len(sizes), len(parsers)))
-    for j, (steps, log_size) in enumerate(parsers):
+    for j, (steps, rare, log_size) in enumerate(parsers):
         state, phrases = np.zeros(len(rows), np.int64), np.ones(len(rows), np.int64)
         for t in range(PIECE):
             if not (n := active[t]):
                 break
-            step = steps[state[:n] * (LETTERS + 2) + columns[t, :n]]
+            step = steps[state[:n] * WIDTH + common[t, :n]]
+            if len(at := seldom[t]):
+                step[at] = rare_steps(rare, state[at], columns[t, at])
             state[:n] = step >> 1
             phrases[:n] += step & 1
         rates[:, j] = np.bincount(rows, phrases, minlength=len(sizes)) * log_size / np.maximum(sizes, 1)

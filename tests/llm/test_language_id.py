@@ -6,19 +6,19 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from balancebook.llm.language_id import identify_languages, language_samples, phrase_steps
+from balancebook.llm.language_id import identify_languages, language_samples, phrase_steps, rare_steps
 from balancebook.llm.samples import held_out
 
 
 def test_automaton_finds_longest_matches():
     r = random.Random(1)
-    for _ in range(30):
+    for width in [5, 2, 1] * 10:
         sample = [r.randrange(3) for _ in range(60)]
         text = [r.randrange(4) for _ in range(80)]
-        steps = phrase_steps(np.array(sample), 5)
+        steps, rare = phrase_steps(np.array(sample), width)
         state, phrases = 0, 1
         for c in text:
-            step = int(steps[state * 5 + c])
+            step = int(steps[state * width + c] if c < width else rare_steps(rare, np.array([state]), np.array([c]))[0])
             state, phrases = step >> 1, phrases + (step & 1)
         expected, at = 0, 0
         inside = lambda x: any(sample[i : i + len(x)] == x for i in range(len(sample)))
@@ -38,6 +38,16 @@ def test_held_out_accuracy(spark):
     assert n > 100 and right > 0.97
 
 
+def test_languages_that_share_a_large_alphabet(spark):
+    r = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(1500)]
+    words = {name: ["".join(r.sample(letters, 2)) for _ in range(1500)] for name in ("x", "y")}
+    samples = tuple((name, "".join(r.choices(words[name], k=10_000))) for name in words)
+    rows = [(i, "".join(r.choices(words["xy"[i % 2]], k=8)), "xy"[i % 2]) for i in range(200)]
+    out = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), samples).collect()
+    assert sum(row.lang == row.lang_pred for row in out) > 195
+
+
 def test_odd_texts(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "en"), (4, "", None), (5, "12 !?", "de"),
             (None, "the dog", None), (6, "the dog " * 5000, None), (7, "日本", None), (6, "der Hund", None)]
