@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from balancebook.llm.decontamination import benchmark_hits
 from balancebook.llm.language_id import identify_languages, language_samples
+from balancebook.llm.online_packing import pack_online
 from balancebook.llm.packing import pack_documents
 from balancebook.llm.quality import quality_scores, train_quality, with_prediction
 from balancebook.llm.repeated_passages import repeated_passages
@@ -21,14 +22,15 @@ from balancebook.llm.url_filter import judge_urls
 #: Sites and sections whose standing is known.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +80,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for the URL of every page."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def online_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as windows of at most 1024 byte-level tokens, with a checksum of each piece's ids."""
+    pieces = pack_online(_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,4 +1,4 @@
-"""Token ids of whole texts under a word-level BPE vocabulary, with a memory for words seen before."""
+"""Token ids of whole texts under byte-pair vocabularies: word-level ones, with a memory for words seen before, and byte-level ones."""
 
 from __future__ import annotations
 
@@ -67,12 +67,16 @@ class WordTokenizer:
         return out
 
 
-def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray, int]:
-    """An encoder for words that end in a zero byte, the vocabulary's id of each of its ranks, and the rank of an item's end."""
-    # Byte-level vocabularies write a byte as a printable character: itself, or the next free one from 256 on.
+def _printed_bytes() -> dict[str, int]:
+    """The byte behind each character of a vocabulary: itself where printable, else the next free character from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray, int]:
+    """An encoder for words that end in a zero byte, the vocabulary's id of each of its ranks, and the rank of an item's end."""
+    byte_of = _printed_bytes()
     suffix = model["end_of_word_suffix"]
 
     def as_bytes(token: str) -> bytes:
@@ -93,3 +97,40 @@ def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray, int]:
 def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokenizer per process and definition."""
     return WordTokenizer(definition)
+
+
+#: How byte-level vocabularies split a text before merging bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A single blank between other characters always starts a new token, so a text may be cut there.
+_SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+
+
+class ByteTokenizer:
+    """Ids of a text as unsigned 32-bit integers, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``.
+
+    The vocabulary must be byte-level, with ids that rise in the order of its merges.  Texts longer than ``stretch``
+    characters are encoded in stretches, so that memory beside the ids stays bounded.
+    """
+
+    def __init__(self, definition: str, stretch: int = 1 << 20):
+        parsed = json.loads(definition)
+        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        byte_of = _printed_bytes()
+        ranks = {bytes(byte_of[c] for c in token): number for token, number in parsed["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.stretch = stretch
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        while start < len(text) or not parts:
+            cut = _SAFE_CUT.search(text, start + self.stretch) if start + self.stretch < len(text) else None
+            end = cut.start() if cut else len(text)
+            parts.append(self.encoding.encode_to_numpy(text[start:end], allowed_special="all"))
+            start = end
+        return np.concatenate(parts).astype("<u4") if len(parts) > 1 else parts[0].astype("<u4")
+
+
+@lru_cache(maxsize=1)
+def byte_tokenizer(definition: str) -> ByteTokenizer:
+    """One tokenizer per process and definition."""
+    return ByteTokenizer(definition)
