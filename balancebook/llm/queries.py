@@ -18,6 +18,7 @@ from balancebook.llm.shingle_join import near_copy_groups
 from balancebook.llm.topk_search import top_k
 from balancebook.llm.toxicity import toxicity, train_on_flags
 from balancebook.llm.url_filter import judge_urls
+from balancebook.llm.whitening import whiten
 
 #: Sites and sections whose standing is known.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
@@ -86,3 +87,8 @@ def online_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as windows of at most 1024 byte-level tokens, with a checksum of each piece's ids."""
     pieces = pack_online(_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen coordinates of largest spread of every embedding, whitened."""
+    return whiten(_table(spark, folder, "embeddings"))
