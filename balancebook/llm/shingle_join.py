@@ -11,6 +11,7 @@ threshold.  The join filters by prefixes under two global token orders:
 * Each set has a short signature: the parity of its tokens under each of a few
   hundred hash values.  Two signatures differ in no more bits than the sets differ
   in tokens, so pairs with too many differing bits go before any set is fetched.
+  Counts per hash value do the same for long texts, whose parities differ by chance.
 * Rarity comes from fixed-size tables of hashed counters over the whole corpus.
   A collision only moves a shingle in the orders, never a result.
 * A bucket (the classes that share a prefix token) is not expanded into all
@@ -33,6 +34,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from balancebook.llm import texts
 from balancebook.llm.components import connected_groups
@@ -147,6 +149,11 @@ def signature(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def profile(tokens: np.ndarray) -> bytes:
+    """How many tokens fall under each of 256 hash values, up to 255 each."""
+    return np.minimum(np.bincount((texts.mix(tokens) >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(lists) + 1, np.int32)
     np.cumsum([len(x) for x in lists], out=offsets[1:])
@@ -168,34 +175,36 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, classes, first, signatures = [], [], [], [], []
+            rows, sizes, classes, first, signatures, profiles = [], [], [], [], [], []
             for row, tokens, grades in _sets(batch, words, rare.value):
                 rows.append(row)
                 sizes.append(len(tokens))
                 classes.append(_class_id(tokens) if len(tokens) else None)
                 first.append(prefixes(tokens, grades, percent)[0] if len(tokens) else tokens)
                 signatures.append(signature(tokens))
+                profiles.append(profile(tokens))
             words_of = np.array(signatures, np.int64).reshape(-1, len(SIGNATURE))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 _long_lists(first), *(pa.array(x) for x in np.ascontiguousarray(words_of.T))],
-                ["doc_id", "text_key", "n_shingles", "class_id", "prefix", *SIGNATURE])
+                 _long_lists(first), *(pa.array(x) for x in np.ascontiguousarray(words_of.T)), pa.array(profiles, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "class_id", "prefix", *SIGNATURE, "profile"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     listed = checkpoint_df(docs.mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>, {', '.join(f'{s} long' for s in SIGNATURE)}"))
+        describe, f"doc_id {id_type}, text_key long, n_shingles long, class_id long, prefix array<long>, "
+                  f"{', '.join(f'{s} long' for s in SIGNATURE)}, profile binary"))
     buckets = _buckets(listed)
     described = checkpoint_df(listed.drop("prefix"))
     release(listed)
     classes = described.where("class_id is not null").groupBy("class_id").agg(
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("member"))
     signatures = checkpoint_df(described.where("class_id is not null").groupBy("class_id").agg(
-        F.min("n_shingles").alias("n"), *(F.min(s).alias(s) for s in SIGNATURE)))
+        F.min("n_shingles").alias("n"), *(F.min(s).alias(s) for s in (*SIGNATURE, "profile"))))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = checkpoint_df(_near_signatures(pairs, signatures, percent))
         sets = _candidate_sets(docs, classes, pairs, words, percent, rare)
-        found = _verified(pairs, sets, percent)
+        found = _verified(sets, percent)
         release(pairs, sets)
         return found
 
@@ -245,17 +254,15 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 def _buckets(described: DataFrame) -> DataFrame:
     """Rows (token, class, size n, place) of all tokens that several classes have in their prefixes.
 
-    Each carries the bucket's pivot with its size and place: the class whose prefix has the token earliest.
+    Each carries the bucket's pivot with its size and place: the class whose prefix has the token earliest.  One
+    shuffle of the prefixes finds both.  A group of near copies shares most of its prefix tokens, which spread over
+    all tasks, so even a group of a third of all texts adds little to any one of them.
     """
     rows = described.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
-    shared = checkpoint_df(rows.groupBy("token").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                           .where("low < high").select("token"))
-    kept = checkpoint_df(rows.join(broadcast_if_small(shared, SMALL_BYTES), "token", "left_semi").distinct())
-    pivots = kept.groupBy("token").agg(F.min(F.struct("place", "class_id", "n")).alias("pivot"))
-    pivots = checkpoint_df(pivots)
-    buckets = checkpoint_df(kept.join(pivots, "token"))
-    release(shared, kept, pivots)
-    return buckets
+    bucket = Window.partitionBy("token")
+    marked = rows.select("*", F.min("class_id").over(bucket).alias("low"), F.max("class_id").over(bucket).alias("high"),
+                         F.min(F.struct("place", "class_id", "n")).over(bucket).alias("pivot"))
+    return checkpoint_df(marked.where("low < high").drop("low", "high").distinct())
 
 
 def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
@@ -266,41 +273,60 @@ def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int)
 
 def _pairs_with_pivot(buckets: DataFrame, percent: int) -> DataFrame:
     return (buckets.where("class_id <> pivot.class_id").where(_may_link("n", "place", "pivot.n", "pivot.place", percent))
-            .select(F.least("class_id", "pivot.class_id").alias("a"), F.greatest("class_id", "pivot.class_id").alias("b")).distinct())
+            .select(F.col("pivot.class_id").alias("a"), F.col("class_id").alias("b")).distinct())
 
 
 def _near_signatures(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose signatures differ in no more bits than linked sets of their sizes can differ in tokens."""
-    a, b = signatures.alias("x"), signatures.alias("y")
+    """The pairs whose signatures and profiles differ by no more than linked sets of their sizes can differ in tokens."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for i in (3, 4))
+            keep = (100 + percent) * np.abs(x - y).sum(axis=1, dtype=np.int64) <= (100 - percent) * batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    a, b = (signatures.drop("profile").alias(side) for side in "xy")
     bits = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SIGNATURE), F.lit(0))
-    return (pairs.join(a, F.col("a") == F.col("x.class_id")).join(b, F.col("b") == F.col("y.class_id"))
-            .where((100 + percent) * bits <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+    size = F.col("x.n") + F.col("y.n")
+    even = (pairs.join(a, F.col("a") == F.col("x.class_id")).join(b, F.col("b") == F.col("y.class_id"))
+            .where((100 + percent) * bits <= (100 - percent) * size).select("a", "b", size.alias("size")))
+    of = lambda side: signatures.select(F.col("class_id").alias(side), F.col("profile").alias(f"profile_{side}"))
+    return (even.join(of("a"), "a").join(of("b"), "b").select("a", "b", "size", "profile_a", "profile_b")
+            .mapInArrow(near, "a long, b long"))
 
 
 def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int, rare: Broadcast) -> DataFrame:
-    """The full set and second-order prefix of every class in ``pairs``, from one document of each."""
+    """The full set and second-order prefix of every class in ``pairs``, from one document of each.
+
+    Each set names in ``centres`` the classes ``a`` whose sets it must meet as their ``b``, and in ``centre`` its own class
+    if others must meet it.  So a set moves once per pair, and a centre's once for all of its pairs.
+    """
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
-            ids, seconds, packed = [], [], []
-            for _, tokens, grades in _sets(batch, words, rare.value):
-                if len(tokens) and (own := _class_id(tokens)) not in seen:
-                    seen.add(own)
-                    ids.append(own)
-                    seconds.append(prefixes(tokens, grades, percent)[1])
-                    packed.append(tokens.tobytes())
+            rows, seconds, packed = [], [], []
+            for row, tokens, grades in _sets(batch, words, rare.value):
+                rows.append(row)
+                seconds.append(prefixes(tokens, grades, percent)[1])
+                packed.append(tokens.tobytes())
+            at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), _long_lists(seconds), pa.array(packed, pa.binary())], ["class_id", "second", "tokens"])
+                [batch.column("class_id").take(at), batch.column("centre").take(at), batch.column("centres").take(at),
+                 _long_lists(seconds), pa.array(packed, pa.binary())], ["class_id", "centre", "centres", "second", "tokens"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    chosen = checkpoint_df(classes.join(wanted, "class_id", "left_semi").select("member.*"))
+    wanted = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("class_id"), F.col("a").alias("centre"), F.lit(None).cast("long").alias("of")),
+                                             F.struct(F.col("b").alias("class_id"), F.lit(None).cast("long").alias("centre"), F.col("a").alias("of")))).alias("w"))
+              .groupBy("w.class_id").agg(F.max("w.centre").alias("centre"), F.collect_set("w.of").alias("centres")))
+    chosen = checkpoint_df(classes.join(wanted, "class_id").select("member.*", "class_id", "centre", "centres"))
     side = broadcast_if_small(chosen, SMALL_BYTES)
-    found = docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]) & (docs["text_key"] == side["text_key"]), "left_semi").select("doc_id", "text")
-    return checkpoint_df(found.mapInArrow(full, "class_id long, second array<long>, tokens binary"))
+    found = (docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]) & (docs["text_key"] == side["text_key"]))
+             .select("text", "class_id", "centre", "centres"))
+    sets = checkpoint_df(found.mapInArrow(full, "class_id long, centre long, centres array<long>, second array<long>, tokens binary"))
+    release(chosen)
+    return sets
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that meet under the second order too and whose sets are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,9 +340,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("class_id").alias("a"), F.col("second").alias("second_a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("class_id").alias("b"), F.col("second").alias("second_b"), F.col("tokens").alias("tokens_b"))
-    met = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("second_a", "second_b"))
+    centres = sets.where("centre is not null").select(
+        F.col("centre").alias("a"), F.col("second").alias("second_a"), F.col("tokens").alias("tokens_a"))
+    members = sets.select(F.explode("centres").alias("a"), F.col("class_id").alias("b"), F.col("second").alias("second_b"), F.col("tokens").alias("tokens_b"))
+    met = members.join(centres, "a").where(F.arrays_overlap("second_a", "second_b"))
     return checkpoint_df(met.select("a", "b", "tokens_a", "tokens_b").mapInArrow(similar, "a long, b long"))
 
 
