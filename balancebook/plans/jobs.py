@@ -362,12 +362,12 @@ def delete_cascade(spark, source_dir, sector_name: str = "Banking"):
 # ---------------------------------------------------------------------------
 
 
-def _load_through(spark, source_dir, table_name: str, policy: str = "all") -> tuple[str, dict]:
+def _load_through(spark, source_dir, table_name: str) -> tuple[str, dict]:
     target = new_run_dir(spark, f"load-{table_name}")
     row = None
     for name, _ in P.LOAD_ORDER:
         if name in ("sectors", "companies") or name == table_name:
-            row = P.load_one(spark, name, source_dir, target, policy if name == table_name else "all")
+            row = P.load_one(spark, name, P.stored_sheet(spark, name, source_dir), target)
         if name == table_name:
             break
     return target, row
@@ -430,8 +430,8 @@ def load_flat_table(spark, source_dir, sheet: str = "ratio_sheet", table: str =
 
 
 def load_audit(spark, source_dir):
-    """The load-audit row of the price load (rows of unknown companies are not attempted)."""
-    _, row = _load_through(spark, source_dir, "stock_prices", policy="resolved")
+    """The load-audit row of the price load."""
+    _, row = _load_through(spark, source_dir, "stock_prices")
     df = P.audit_frame(spark, [row])
     return df.select("table_name", "rows_attempted", "rows_inserted", "rows_updated", "rows_failed", "status",
                      "error_message", "load_timestamp")

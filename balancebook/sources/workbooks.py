@@ -2,134 +2,215 @@
 
 Workbooks are read as binary files and decoded on the executors, one
 workbook per input row, with the standard library only (an ``.xlsx`` file is
-a zip of XML parts).  Each task emits ``(source_file, row_num, cells)``; only
-header rows travel to the driver, to name the columns.
+a zip of XML parts).  Rows are streamed out of the XML, so a task holds the
+file and one batch of rows.  Cells are addressed by their place in the header
+row, so repeated headers stay apart, and only header rows travel to the driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
-
-def _col_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
-
-
-def _sheet_part(z: zipfile.ZipFile, sheet: str | int) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheets = wb.findall("m:sheets/m:sheet", _NS)
-    if isinstance(sheet, int):
-        if sheet >= len(sheets):
-            raise ValueError(f"no sheet at index {sheet}")
-        chosen = sheets[sheet]
-    else:
-        named = [s for s in sheets if s.get("name") == sheet]
-        if not named:
-            raise ValueError(f"no sheet named {sheet!r}")
-        chosen = named[0]
-    rid = chosen.get(f"{{{_NS['r']}}}id")
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("rel:Relationship", _NS):
-        if rel.get("Id") == rid:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("sheet part not found")
-
-
-def read_xlsx_rows(data: bytes, sheet: str | int = 0) -> list[tuple[int, list[str | None]]]:
-    """Decode one sheet of an ``.xlsx`` workbook to ``(sheet_row, cells)`` with text cells.
-
-    Shared and inline strings, numbers and booleans are returned as their
-    text; missing cells are NULL.  Raises ``ValueError`` for a file that is not
-    a workbook.
-    """
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_CELL_REF = re.compile(r"([A-Z]+)[0-9]+")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_BATCH_ROWS = 10_000
+
+#: Built-in number formats that show dates or times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+#: Parts of a format code that are no date fields: quoted text, escaped and padding characters, colours and conditions.
+_NO_FIELD = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+
+
+class Workbook:
+    """One open workbook: its shared strings, date styles and sheets."""
+
+    def __init__(self, data: bytes):
+        self.parts = zipfile.ZipFile(io.BytesIO(data))
+        self.book = ET.fromstring(self.parts.read("xl/workbook.xml"))
+        properties = self.book.find(f"{_MAIN}workbookPr")
+        since_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        self.first_day = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+        self.strings = [_text(item) for item in self._items("xl/sharedStrings.xml", "si")]
+        self.date_styles = self._date_styles()
+
+    def _items(self, part: str, name: str) -> list[ET.Element]:
+        return ET.fromstring(self.parts.read(part)).findall(f"{_MAIN}{name}") if part in self.parts.namelist() else []
+
+    def _date_styles(self) -> set[int]:
+        """Indices of the cell styles whose number format shows a date or time."""
+        own = {int(f.get("numFmtId")): f.get("formatCode", "") for group in self._items("xl/styles.xml", "numFmts") for f in group}
+        dates = _DATE_FORMATS - set(own) | {n for n, code in own.items() if re.search("[ymdhs]", _NO_FIELD.sub("", code), re.IGNORECASE)}
+        return {i for group in self._items("xl/styles.xml", "cellXfs") for i, style in enumerate(group)
+                if int(style.get("numFmtId", 0)) in dates}
+
+    def _part_of(self, sheet: str | int) -> str:
+        sheets = self.book.findall(f"{_MAIN}sheets/{_MAIN}sheet")
+        chosen = sheets[sheet : sheet + 1] if isinstance(sheet, int) else [s for s in sheets if s.get("name") == sheet]
+        if not chosen:
+            raise ValueError(f"no sheet {sheet!r}")
+        for relation in ET.fromstring(self.parts.read("xl/_rels/workbook.xml.rels")):
+            if relation.get("Id") == chosen[0].get(_RELATION):
+                target = relation.get("Target").lstrip("/")
+                return target if target.startswith("xl/") else f"xl/{target}"
+        raise ValueError(f"sheet {sheet!r} has no content")
+
+    def rows(self, sheet: str | int) -> Iterator[tuple[int, dict[int, str | None]]]:
+        """Each row's number and its cells' texts by column place."""
+        with self.parts.open(self._part_of(sheet)) as part:
+            number = 0
+            for _, element in ET.iterparse(part):
+                if element.tag == f"{_MAIN}row":
+                    number = int(element.get("r", number + 1))
+                    cells, place = {}, -1
+                    for cell in element.iterfind(f"{_MAIN}c"):
+                        place = _place(cell.get("r"), place + 1)
+                        cells[place] = self._cell(cell)
+                    yield number, cells
+                    element.clear()
+
+    def _cell(self, cell: ET.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+        if kind == "inlineStr":
+            inline = cell.find(f"{_MAIN}is")
+            return None if inline is None else _text(inline)
+        if value is None:
+            return None
+        if kind == "s":
+            return self.strings[int(value)]
+        if kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        if kind == "d":
+            return _date_text(dt.datetime.fromisoformat(value.removesuffix("Z")))
+        if kind == "n" and int(cell.get("s", 0)) in self.date_styles:
+            return self._date(float(value))
+        return _unescape(value) if kind == "str" else value
+
+    def _date(self, serial: float) -> str:
+        """A day number as text; its fraction is the time of day, and a number below 1 is a time alone."""
+        moment = self.first_day + dt.timedelta(seconds=round(serial * 86400))
+        if 0 <= serial < 1:
+            return f"{moment:%H:%M:%S}"
+        if serial < 60 and self.first_day.year == 1899:  # the calendar of workbooks has a 29 February 1900
+            moment += dt.timedelta(days=1)
+        return _date_text(moment)
+
+
+def _date_text(moment: dt.datetime) -> str:
+    return f"{moment:%Y-%m-%d}" if moment.time() == dt.time() else f"{moment:%Y-%m-%d %H:%M:%S}"
+
+
+def _place(reference: str | None, default: int) -> int:
+    found = _CELL_REF.match(reference or "")
+    if not found:
+        return default
+    place = 0
+    for letter in found[1]:
+        place = place * 26 + ord(letter) - 64
+    return place - 1
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+
+
+def _text(item: ET.Element) -> str:
+    """The text of a shared or inline string, without phonetic hints."""
+    return _unescape("".join(t.text or "" for t in [*item.findall(f"{_MAIN}t"), *item.findall(f"{_MAIN}r/{_MAIN}t")]))
+
+
+def _names(cells: dict[int, str | None]) -> dict[str, int]:
+    """Column names and their places; a repeated header gets a number, an empty one its place."""
+    names: dict[str, int] = {}
+    for place in range(max(cells, default=-1) + 1):
+        header = cells.get(place) or f"_c{place}"
+        name, n = header, 0
+        while name in names:
+            n += 1
+            name = f"{header}.{n}"
+        names[name] = place
+    return names
+
+
+def _open(path: str, content: bytes) -> Workbook:
     try:
-        z = zipfile.ZipFile(io.BytesIO(data))
-    except zipfile.BadZipFile as exc:
-        raise ValueError("not an xlsx workbook") from exc
-    strings = _shared_strings(z)
-    root = ET.fromstring(z.read(_sheet_part(z, sheet)))
-    out = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            m = _CELL_REF.match(c.get("r", ""))
-            idx = _col_index(m.group(1)) if m else len(cells)
-            kind = c.get("t")
-            if kind == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                val = "".join(t.text or "" for t in is_.iter(f"{{{_NS['m']}}}t")) if is_ is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                val = v.text if v is not None else None
-                if kind == "s" and val is not None:
-                    val = strings[int(val)]
-                elif kind == "b" and val is not None:
-                    val = "TRUE" if val == "1" else "FALSE"
-            cells[idx] = val
-        width = max(cells) + 1 if cells else 0
-        out.append((r, [cells.get(i) for i in range(width)]))
-    return out
-
-
-def _decode(sheet: str | int, root: str):
-    def run(batches):
-        for pdf in batches:
-            files, rows, cells = [], [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rel = path.split(root, 1)[-1].lstrip("/") if root in path else path
-                if not rel:  # the root named the workbook itself
-                    rel = path.rsplit("/", 1)[-1]
-                for r, vals in read_xlsx_rows(bytes(content), sheet):
-                    files.append(rel)
-                    rows.append(r)
-                    cells.append(vals)
-            yield pd.DataFrame({"source_file": files, "row_num": rows, "cells": cells})
-    return run
-
-
-def scan_workbooks(spark: SparkSession, root: str, sheet: str | int = 0, header_row: int = 0) -> DataFrame:
-    """Read one sheet (by name or 0-based index) of every workbook under ``root``.
+        return Workbook(content)
+    except (zipfile.BadZipFile, KeyError, ET.ParseError) as error:
+        raise ValueError(f"{path} is not a readable workbook: {error}") from error
+
+
+def scan_workbooks(spark: SparkSession, root: str | list[str], sheet: str | int = 0, header_row: int = 0) -> DataFrame:
+    """Read one sheet (by name or 0-based index) of every workbook under ``root``, or of the workbooks listed.
 
     ``header_row`` is the 0-based sheet row holding the headers; rows after it
     are data, with ``row_num`` their 1-based sheet row.  Columns are the union
-    of the header names; every cell is text.
+    of the header names; the second column of the same name is called ``name.1``.
+    Every cell is text: numbers as stored, cells formatted as dates as
+    ``yyyy-MM-dd`` with `` HH:mm:ss`` unless that is midnight.  ``source_file`` is
+    the path below ``root``, or the whole path without its scheme for a list.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-             .option("recursiveFileLookup", True).load(root).select("path", "content"))
-    base = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
-    cells = files.mapInPandas(_decode(sheet, base), "source_file string, row_num bigint, cells array<string>")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if isinstance(root, str):
+        reader = reader.option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+    files = reader.load(root).select("path", "content")
+    base = root.rstrip("/").split("://", 1)[-1].removeprefix("file:") if isinstance(root, str) else None
     header_num = header_row + 1
-    headers = cells.where(F.col("row_num") == header_num).select(
-        "source_file",
-        F.transform("cells", lambda h, i: F.coalesce(h, F.concat(F.lit("_c"), i.cast("string")))).alias("header"))
-    # Header names are schema, not data: one short list per distinct name.
-    firsts = headers.select(F.posexplode("header").alias("pos", "h")).groupBy("h").agg(F.min("pos").alias("pos"))
-    names = [row.h for row in firsts.orderBy("pos", "h").collect()]
-    data = cells.where(F.col("row_num") > header_num).join(headers, on="source_file")
-    width = F.least(F.size("cells"), F.size("header"))
-    keyed = data.withColumn("_m", F.map_from_arrays(F.slice("header", 1, width), F.slice("cells", 1, width)))
-    return keyed.select("source_file", "row_num", *[F.try_element_at("_m", F.lit(n)).alias(n) for n in names])
+
+    def source(path: str) -> str:
+        if base is None:
+            return plain_path(path)
+        below = path.split(base, 1)[-1].lstrip("/") if base in path else path
+        return below or path.rsplit("/", 1)[-1]  # the root named the workbook itself
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1), strict=True):
+                rows = _open(path.as_py(), content.as_py()).rows(sheet)
+                names = _names(next((cells for number, cells in rows if number >= header_num), {}))
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(names.values(), pa.int32())], ["name", "place"])
+
+    # Header names are schema, not data: one short row per distinct name.
+    found = files.mapInArrow(headers, "name string, place int").groupBy("name").agg(F.min("place").alias("place"))
+    columns = [row.name for row in found.orderBy("place", "name").collect()]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1), strict=True):
+                name, places, rows = source(path.as_py()), None, []
+                for number, cells in _open(path.as_py(), content.as_py()).rows(sheet):
+                    if number < header_num:
+                        continue
+                    if places is None:
+                        own = _names(cells)
+                        places = [own.get(column, -1) for column in columns]
+                        continue
+                    rows.append((name, number, *map(cells.get, places)))
+                    if len(rows) == _BATCH_ROWS:
+                        yield _as_batch(rows, columns)
+                        rows = []
+                if rows:
+                    yield _as_batch(rows, columns)
+
+    cells = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+    return files.mapInArrow(decode, f"source_file string, row_num bigint{', ' if cells else ''}{cells}")
+
+
+def _as_batch(rows: list[tuple], columns: list[str]) -> pa.RecordBatch:
+    files, numbers, *cells = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(files), pa.array(numbers, pa.int64()), *(pa.array(c, pa.string()) for c in cells)],
+                                      ["source_file", "row_num", *columns])
+
+
+def plain_path(path: str) -> str:
+    """A path without its scheme and host."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)

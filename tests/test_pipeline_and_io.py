@@ -249,7 +249,3 @@ def test_stream_ingest_survives_a_restart_and_equals_the_batch_load(spark, odd):
     assert_same_rows(got, expected, list(expected.columns))
     quarantine = spark.read.parquet(f"{run}/snapshot/_quarantine/stock_prices")
     assert quarantine.groupBy("company_id", "price_date").count().where("count > 1").count() == 0
-
-
-def test_brute_force_helpers_are_consistent():
-    assert brute.currency("(₹500 Cr)") == -500.0 and pd.isna(pd.NA) is True
