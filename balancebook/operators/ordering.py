@@ -16,6 +16,7 @@ from ..schema import SOURCE_ORDER
 from .joins import broadcast_if_small
 from ..session import checkpoint_df
 
+_ROW_BITS = 40  # a source position keeps the row number in its low 40 bits
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -38,6 +39,39 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def with_position(df: DataFrame, out: str = "position") -> tuple[DataFrame, DataFrame]:
+    """Add each row's source position as one number, file number and row number; also return the files' numbers.
+
+    A number orders rows like ``source_file``, then ``row_num``, and lets Spark pick first rows in a hash aggregate,
+    which a struct or string doesn't.  ``files`` has one row per file: ``source_file`` and ``file_number``.
+    """
+    names = df.select("source_file").where("source_file is not null").distinct()
+    files = names.select("source_file", F.row_number().over(Window.orderBy("source_file")).cast("long").alias("file_number"))
+    numbered = df.join(broadcast_if_small(files), "source_file", "left")
+    place = F.shiftleft(F.coalesce("file_number", F.lit(0).cast("long")), _ROW_BITS) + F.coalesce("row_num", F.lit(0))
+    return numbered.withColumn(out, place).drop("file_number"), files
+
+
+def source_of_position(df: DataFrame, files: DataFrame, position: str = "position") -> DataFrame:
+    """Put ``source_file`` and ``row_num`` back in place of the position."""
+    split = df.withColumn("file_number", F.shiftright(position, _ROW_BITS)).withColumn("row_num", F.col(position).bitwiseAND((1 << _ROW_BITS) - 1))
+    return split.join(broadcast_if_small(files), "file_number", "left").drop("file_number", position)
+
+
+def number_within_groups(df: DataFrame, group: str, order: str, out: str = "id", start: Column | int = 0) -> DataFrame:
+    """Number rows 1, 2, 3, … (plus ``start``) by ``group``, then ``order``, with one shuffle and nothing written.
+
+    For groups that a task can sort, of which there are few enough for one task to add up their sizes.
+    """
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(group, F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    first = start if isinstance(start, Column) else F.lit(start)
+    return df.withColumn("_place", place).join(broadcast_if_small(offsets), group).withColumn(
+        out, (first + F.col("_before") + F.col("_place")).cast("long")).drop("_place", "_before")
+
+
 def number_in_order(
     df: DataFrame, order: list[str], out: str = "id", start: Column | int = 0, partitions: int | None = None
 ) -> DataFrame:

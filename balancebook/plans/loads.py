@@ -15,13 +15,13 @@ their number.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import apply_cleaners, clean_currency, clean_percentage, clean_text
-from ..operators.ordering import accept_unique_in_order, first_per_key, number_in_order
+from ..operators.ordering import accept_unique_in_order, first_per_key, number_in_order, source_of_position, with_position
 from ..operators.reshape import map_labels, rename_columns, resolve_company_id, unpivot_years, year_columns
 from ..session import checkpoint_df
 from ..schema import (
@@ -58,6 +58,10 @@ class Staged:
     def quarantined(self) -> DataFrame:
         return self.rows.where(F.size(VIOLATIONS) > 0)
 
+    def written(self) -> Staged:
+        """The same staged load with its rows written once, for several uses."""
+        return replace(self, rows=checkpoint_df(self.rows))
+
     @property
     def unchecked(self) -> DataFrame:
         """Staged rows with no rule enforced."""
@@ -275,13 +279,28 @@ def clean_prices(price_feed: DataFrame, company_dim: DataFrame) -> DataFrame:
     })
 
 
-def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool = True,
-                 materialize: bool = True) -> Staged:
+def first_prices(typed: DataFrame) -> DataFrame:
+    """The first row per company and day among typed feed rows with a company, date and close, and the number of such rows.
+
+    Prices and volumes are numbers, and so is the source position, so Spark combines the rows of a key in a hash
+    aggregate before the shuffle.  ``candidates`` counts them, so a ticker holding a large share of the feed moves
+    one row per task and day.
+    """
+    measures = [c for c in STOCK_PRICES.names if c not in ("company_id", "price_date")]
+    positioned, files = with_position(typed)
+    complete = F.col("company_id").isNotNull() & F.col("price_date").isNotNull() & F.col("close_price").isNotNull()
+    # Incomplete rows are left out inside the aggregate: a filter on cleaned columns would clean the feed twice.
+    place = F.when(complete, F.col("position"))
+    firsts = positioned.groupBy("company_id", "price_date").agg(
+        F.min(place).alias("position"), F.count(place).alias("candidates"), *[F.min_by(c, place).alias(c) for c in measures])
+    return source_of_position(firsts.where("candidates > 0"), files).select(*SOURCE_ORDER, *STOCK_PRICES.names, "candidates")
+
+
+def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool = True) -> Staged:
     """Daily OHLCV: drop rows with no company, date or close, then first row per company and day.
 
-    Exact repeats and later corrections therefore change nothing.  First-wins
-    is a grouped ``min_by`` on (company, day), so a ticker holding a large
-    share of the feed is combined map-side.
+    Exact repeats and later corrections therefore change nothing.  ``candidates`` of the rows tells how many
+    input rows were not dropped.
     """
     typed = clean_prices(price_feed, company_dim)
     reason = (
@@ -289,11 +308,8 @@ def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool =
         .when(F.col("price_date").isNull(), F.lit("missing price_date"))
         .when(F.col("close_price").isNull(), F.lit("missing close_price"))
     )
-    tagged = _stage_table(typed.withColumn("drop_reason", reason), materialize)
-    dropped = tagged.where(F.col("drop_reason").isNotNull()).select(*SOURCE_ORDER, "ticker", "drop_reason")
-    kept = tagged.where(F.col("drop_reason").isNull()).select(*SOURCE_ORDER, *STOCK_PRICES.names)
-    firsts = first_per_key(kept, ["company_id", "price_date"])
-    staged = gate(firsts, STOCK_PRICES, SOURCE_ORDER, enforce)
+    dropped = typed.withColumn("drop_reason", reason).where("drop_reason is not null").select(*SOURCE_ORDER, "ticker", "drop_reason")
+    staged = gate(first_prices(typed), STOCK_PRICES, SOURCE_ORDER, enforce)
     return Staged(STOCK_PRICES, staged, dropped, price_feed, ["company_id", "price_date"])
 
 

@@ -50,7 +50,7 @@ def merge_late_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     base = L.stage_prices(feed.where(~late), r.company_dim).accepted
     base.withColumn("created_at", now).withColumn("updated_at", now).write.mode("overwrite").parquet(f"{run}/base")
     stored_base = spark.read.parquet(f"{run}/base")
-    batch = L.stage_prices(feed.where(late), r.company_dim)
+    batch = L.stage_prices(feed.where(late), r.company_dim).written()
     merged, row = merge_price_batch(spark, stored_base, batch, f"{run}/v2")
     audit_frame(spark, [row]).write.mode("overwrite").parquet(f"{run}/v2/load_audit")
     return merged.select(*STOCK_PRICES.names)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.contracts import stored_max_id
-from ..operators.ordering import number_in_order
+from ..operators.ordering import number_in_order, number_within_groups
 from ..schema import COMPANIES, SECTORS, SOURCE_ORDER, TABLES
 from ..session import checkpoint_df, path_exists, read_text, release, write_text
 from ..sources.files import scan_files
@@ -82,8 +82,11 @@ def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_fi
     target = target_dir.rstrip("/")
     staging = f"{target}/_staging/{table.name}"
     rows = staged.rows.withColumn("drop_reason", F.lit(None).cast("string"))
-    dropped = staged.dropped.withColumn(L.VIOLATIONS, F.array().cast("array<string>"))
-    rows.unionByName(dropped, allowMissingColumns=True).write.mode("overwrite").parquet(staging)
+    counted = "candidates" in rows.columns  # then dropped rows are what is missing, and needn't be written
+    if not counted:
+        dropped = staged.dropped.withColumn(L.VIOLATIONS, F.array().cast("array<string>"))
+        rows = rows.unionByName(dropped, allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(staging)
 
     stored = spark.read.parquet(staging)
     accepted = stored.where(F.col("drop_reason").isNull() & (F.size(L.VIOLATIONS) == 0))
@@ -96,7 +99,11 @@ def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_fi
         out = accepted.select(*table.names)
     else:
         last = stored_max_id(read_table(spark, target, table.name)) if append else 0
-        out = number_in_order(accepted, staged.id_order, out="id", start=last).select("id", *table.names)
+        if table.name == "stock_prices":  # one row per company and day, so a company's rows fit a task
+            out = number_within_groups(accepted, "company_id", "price_date", start=last)
+        else:
+            out = number_in_order(accepted, staged.id_order, out="id", start=last)
+        out = out.select("id", *table.names)
     mode = "append" if append else "overwrite"
     out = out.withColumn("created_at", now).withColumn("updated_at", now)
     out.write.mode(mode).parquet(f"{target}/{table.name}")
@@ -108,10 +115,12 @@ def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_fi
         F.count_if(F.col("drop_reason").isNull() & (F.size(L.VIOLATIONS) == 0)).alias("inserted"),
         F.count_if(F.col("drop_reason").isNull() & (F.size(L.VIOLATIONS) > 0)).alias("quarantined"),
         F.count_if(F.col("drop_reason").isNotNull()).alias("dropped"),
+        F.sum("candidates" if counted else F.lit(0)).alias("candidates"),
     ).first()
     grain_is_source = table.name not in ("profitandloss", "balancesheet", "cashflow", "sectors")
     attempted = staged.attempted.count() if grain_is_source else c["staged"] + c["dropped"]
-    return audit_row(table.name, source_file, attempted, c["inserted"], c["dropped"] + c["quarantined"])
+    dropped_rows = attempted - (c["candidates"] or 0) if counted else c["dropped"]
+    return audit_row(table.name, source_file, attempted, c["inserted"], dropped_rows + c["quarantined"])
 
 
 @dataclass(frozen=True)

@@ -20,12 +20,6 @@ from ..sources.tables import read_sheet
 from . import loads as L
 
 
-def _materialised(staged: L.Staged) -> L.Staged:
-    """The same staged load with its rows checkpointed (computed once, short lineage)."""
-    return L.Staged(staged.table, checkpoint_df(staged.rows), staged.dropped, staged.attempted,
-                    staged.id_order, staged.extra)
-
-
 class RawLoads:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -45,7 +39,7 @@ class RawLoads:
 
     @cached_property
     def companies_staged(self) -> L.Staged:
-        return _materialised(L.stage_companies(self.sheet("company_master"), self.sectors))
+        return L.stage_companies(self.sheet("company_master"), self.sectors).written()
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -63,7 +57,7 @@ class RawLoads:
     # annual statements ------------------------------------------------------
     @cached_property
     def pl_staged(self) -> L.Staged:
-        return _materialised(L.stage_profitloss(self.sheet("pl_sheet"), self.company_dim))
+        return L.stage_profitloss(self.sheet("pl_sheet"), self.company_dim).written()
 
     @cached_property
     def pl(self) -> DataFrame:
@@ -71,7 +65,7 @@ class RawLoads:
 
     @cached_property
     def bs_staged(self) -> L.Staged:
-        return _materialised(L.stage_balancesheet(self.sheet("bs_sheet"), self.company_dim))
+        return L.stage_balancesheet(self.sheet("bs_sheet"), self.company_dim).written()
 
     @cached_property
     def bs(self) -> DataFrame:
@@ -79,7 +73,7 @@ class RawLoads:
 
     @cached_property
     def cf_staged(self) -> L.Staged:
-        return _materialised(L.stage_cashflow(self.sheet("cf_sheet"), self.company_dim))
+        return L.stage_cashflow(self.sheet("cf_sheet"), self.company_dim).written()
 
     @cached_property
     def cf(self) -> DataFrame:
@@ -88,7 +82,7 @@ class RawLoads:
     # flat sheets ---------------------------------------------------------------
     @cached_property
     def analysis_staged(self) -> L.Staged:
-        return _materialised(L.stage_analysis(self.sheet("analysis_sheet"), self.company_dim))
+        return L.stage_analysis(self.sheet("analysis_sheet"), self.company_dim).written()
 
     @cached_property
     def analysis(self) -> DataFrame:
@@ -96,7 +90,7 @@ class RawLoads:
 
     @cached_property
     def ratios_staged(self) -> L.Staged:
-        return _materialised(L.stage_financial_ratios(self.sheet("ratio_sheet"), self.company_dim))
+        return L.stage_financial_ratios(self.sheet("ratio_sheet"), self.company_dim).written()
 
     @cached_property
     def ratios(self) -> DataFrame:
@@ -104,7 +98,7 @@ class RawLoads:
 
     @cached_property
     def documents_staged(self) -> L.Staged:
-        return _materialised(L.stage_documents(self.sheet("filing_index"), self.company_dim))
+        return L.stage_documents(self.sheet("filing_index"), self.company_dim).written()
 
     @cached_property
     def documents(self) -> DataFrame:
@@ -112,7 +106,7 @@ class RawLoads:
 
     @cached_property
     def proscons_staged(self) -> L.Staged:
-        return _materialised(L.stage_prosandcons(self.sheet("pros_cons"), self.company_dim))
+        return L.stage_prosandcons(self.sheet("pros_cons"), self.company_dim).written()
 
     @cached_property
     def proscons(self) -> DataFrame:
@@ -121,7 +115,7 @@ class RawLoads:
     # prices --------------------------------------------------------------------
     @cached_property
     def prices_staged(self) -> L.Staged:
-        return _materialised(L.stage_prices(self.sheet("price_feed"), self.company_dim))
+        return L.stage_prices(self.sheet("price_feed"), self.company_dim).written()
 
     @cached_property
     def prices(self) -> DataFrame:
