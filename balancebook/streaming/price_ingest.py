@@ -1,16 +1,16 @@
 """Exactly-once streaming ingest of price-feed files into ``stock_prices``.
 
-Files are read as a stream with a declared schema.  Each micro-batch is
-typed and resolved exactly like the batch load, and its candidate rows (with
-their source order) are written under a folder named by the batch id, so a
-batch replayed after a failure overwrites its own output instead of adding a
-copy: together with the stream checkpoint this makes the sink exactly-once.
-
-The table is *merge-on-read*: the stored rows are the first candidate per
-(company, day) in source order over all batches, so the result is the same
-whatever the arrival order, a late correction never replaces the original and
-a file delivered twice changes nothing.  ``compact`` materialises that view as
-a snapshot, with each rejected row quarantined once.
+Files are read as a stream with a declared schema, and each micro-batch is typed
+and resolved exactly like the batch load.  The table is stored by month: a batch
+rewrites the months it holds prices of and reads no others.  Per company and day
+the first row in source order stays, whatever the arrival order, so a late correction never
+replaces the original and a file delivered twice changes nothing.
+
+A batch first writes the new months beside the table, then puts them in place.  A
+batch that runs again after a stop finds them there, or else merges its rows once
+more, which changes nothing: with the stream checkpoint this makes the sink
+exactly-once.  Rows that break a rule are stored too; ``compact``
+writes the table and the quarantine, each rejected row once, as a snapshot.
 """
 
 from __future__ import annotations
@@ -19,30 +19,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.ordering import first_per_key
 from ..plans import loads as L
 from ..schema import SOURCE_ORDER, STOCK_PRICES
+from ..session import checkpoint_df, path_exists, release
 
-CANDIDATES = "_candidates"
+PRICES = "_prices_by_month"
 DROPPED = "_dropped"
 
 
 def _batch_writer(table_dir: str, company_dim: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = L.clean_prices(batch, company_dim)
+        spark = batch.sparkSession
         reason = (
             F.when(F.col("company_id").isNull(), F.lit("unknown company"))
             .when(F.col("price_date").isNull(), F.lit("missing price_date"))
             .when(F.col("close_price").isNull(), F.lit("missing close_price"))
         )
-        tagged = typed.withColumn("drop_reason", reason).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tagged.where(F.col("drop_reason").isNull()).select(*SOURCE_ORDER, *STOCK_PRICES.names, "batch_id") \
-            .write.mode("overwrite").parquet(f"{table_dir}/{CANDIDATES}/batch_id={batch_id}")
-        tagged.where(F.col("drop_reason").isNotNull()).select(*SOURCE_ORDER, "ticker", "drop_reason", "batch_id") \
-            .write.mode("overwrite").parquet(f"{table_dir}/{DROPPED}/batch_id={batch_id}")
+        typed = checkpoint_df(L.clean_prices(batch, company_dim).withColumn("drop_reason", reason))
+        # Batch ids start anew with another stream checkpoint; the query's id doesn't.
+        batch_name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        typed.where("drop_reason is not null").select(*SOURCE_ORDER, "ticker", "drop_reason") \
+            .write.mode("overwrite").parquet(f"{table_dir}/{DROPPED}/batch={batch_name}")
+        replace_months(spark, f"{table_dir}/{PRICES}", typed.where("drop_reason is null"), f"{table_dir}/_pending/{batch_name}")
+        release(typed)
     return write
 
 
+def replace_months(spark: SparkSession, table: str, rows: DataFrame, pending: str) -> None:
+    """Merge typed price rows into the months of ``table`` that they belong to.
+
+    ``pending`` names a place for the new months, the same whenever this merge is tried again.
+    """
+    if not path_exists(spark, f"{pending}/_SUCCESS"):
+        month = (F.year("price_date") * 100 + F.month("price_date")).alias("month")
+        columns = [*SOURCE_ORDER, *STOCK_PRICES.names]
+        merged = rows.select(*columns)
+        if path_exists(spark, table):
+            touched = [row.month for row in rows.select(month).distinct().collect()]
+            merged = merged.unionByName(spark.read.parquet(table).where(F.col("month").isin(touched)).select(*columns))
+        L.first_prices(merged).select(*columns, month).write.mode("overwrite").parquet(pending)
+    new = spark.read.parquet(pending)
+    if not new.isEmpty():
+        (new.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(table))
+
+
 def start_price_stream(spark: SparkSession, landing_dir: str, schema, company_dim: DataFrame, table_dir: str,
                        checkpoint_dir: str, file_format: str = "parquet", max_files_per_trigger: int = 8,
                        available_now: bool = True) -> StreamingQuery:
@@ -56,12 +77,10 @@ def start_price_stream(spark: SparkSession, landing_dir: str, schema, company_di
 
 
 def stored_staged(spark: SparkSession, table_dir: str) -> L.Staged:
-    """The stream's table as a staged load: first candidate per key in source order, rules tagged."""
-    cands = spark.read.parquet(f"{table_dir}/{CANDIDATES}").select(*SOURCE_ORDER, *STOCK_PRICES.names)
-    firsts = first_per_key(cands, ["company_id", "price_date"])
-    rows = L.gate(firsts, STOCK_PRICES, SOURCE_ORDER)
-    dropped = spark.read.parquet(f"{table_dir}/{DROPPED}")
-    return L.Staged(STOCK_PRICES, rows, dropped, cands, ["company_id", "price_date"])
+    """The stream's table as a staged load, rules tagged."""
+    prices = spark.read.parquet(f"{table_dir}/{PRICES}").select(*SOURCE_ORDER, *STOCK_PRICES.names)
+    rows = L.gate(prices, STOCK_PRICES, SOURCE_ORDER)
+    return L.Staged(STOCK_PRICES, rows, spark.read.parquet(f"{table_dir}/{DROPPED}"), prices, ["company_id", "price_date"])
 
 
 def stored_prices(spark: SparkSession, table_dir: str) -> DataFrame:
