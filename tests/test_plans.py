@@ -58,7 +58,8 @@ def test_scans_read_only_needed_columns(tables, name):
 def test_filters_reach_the_scan(tables):
     df = A.top_margin(tables["profitandloss"], tables["companies"], tables["sectors"])
     plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "PushedFilters" in plan or "DataFilters" in plan
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString() + plan)
+    assert any(filters.strip() for filters in pushed), plan
 
 
 def test_dimensions_are_broadcast(tables):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from balancebook.operators import contracts as K
 from balancebook.operators import reshape as R
 from balancebook.operators.ordering import accept_unique_in_order, first_per_key, number_in_order
-from balancebook.plans import jobs
-from balancebook.schema import PL_LABELS, STOCK_PRICES
+from balancebook.plans import jobs, loads
+from balancebook.plans.raw import RawLoads
+from balancebook.schema import PL_LABELS, PROFITANDLOSS, STOCK_PRICES
 
 from . import brute
 
@@ -141,11 +142,21 @@ def test_assign_keys_follow_source_order(spark, sf001, shared_loads):
     assert list(got.sort_values("id").id) == list(range(1001, 1001 + len(got)))
 
 
+def last_figures(spark, folder):
+    """The P&L figures that the last row of each label gives."""
+    r = RawLoads(spark, folder)
+    return loads.stage_profitloss(r.sheet("pl_sheet"), r.company_dim, enforce=False, pick="last").unchecked
+
+
 def test_apply_updates_take_last_rows(spark, odd, shared_loads):
     out = jobs.apply_updates(spark, odd).toPandas()
     L = brute.Loaded(odd)
     assert len(out) == len(L.pl)
-    assert out.changed.any() or True
+    last = {(r.company_id, r.year): r for r in last_figures(spark, odd).collect()}
+    assert out.changed.any()
+    for r in out[out.changed].itertuples():
+        new = last[r.company_id, r.year]
+        assert all(pd.isna(getattr(r, c)) if new[c] is None else getattr(r, c) == new[c] for c in PROFITANDLOSS.names)
     unchanged = out[~out.changed]
     stored = L.pl.set_index(["company_id", "year"])
     for r in unchanged.head(50).itertuples():
@@ -191,3 +202,12 @@ def test_unique_in_order_independent_keys_and_no_repeats(spark):
     clean = spark.createDataFrame([(1, "A", "X"), (2, "B", "Y")], "row_num long, isin string, bse string")
     out = accept_unique_in_order(clean, [["isin"], ["bse"]], ["row_num"], F.lit(True), "why")
     assert {r.row_num: r.why for r in out.collect()} == {1: [], 2: []}
+
+
+def test_delete_cascade_leaves_no_child_of_a_deleted_company(spark):
+    companies = spark.createDataFrame([(1, 5.0), (2, None), (3, None)], "company_id long, market_cap double")
+    children = {"cashflow": spark.createDataFrame([(1, 2023), (2, 2023), (2, 2024)], "company_id long, year int"),
+                "analysis": spark.createDataFrame([(3, 2023)], "company_id long, year int")}
+    kept, rest = K.delete_cascade(companies, children, companies.where("market_cap is null"))
+    assert [r.company_id for r in kept.collect()] == [1]
+    assert {name: [tuple(r) for r in df.collect()] for name, df in rest.items()} == {"cashflow": [(1, 2023)], "analysis": []}
