@@ -170,9 +170,8 @@ def number_companies(staged: Staged) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def statement_cells(resolved: DataFrame, labels: dict[str, str], percent_cols: list[str] | None = None,
-                    measure: str | None = None) -> DataFrame:
-    """Every year cell of known companies: ``company_id``, ``year``, ``_target`` (measure), source order and ``_v``.
+def _labelled_rows(resolved: DataFrame, labels: dict[str, str], measure: str | None) -> DataFrame:
+    """Rows of known companies whose label names a measure, with it in ``_target``.
 
     A sheet without a ``line_item`` column holds one measure, which ``measure`` names.
     """
@@ -184,15 +183,41 @@ def statement_cells(resolved: DataFrame, labels: dict[str, str], percent_cols: l
         raise ValueError(f"a sheet without line items needs one of the measures {sorted(set(labels.values()))}, not {measure}")
     if not year_columns(resolved):
         raise ValueError("the sheet has no year column")
-    known = resolved.where(F.col("company_id").isNotNull()).withColumn("_target", target).where(F.col("_target").isNotNull())
-    long = unpivot_years(known, ["company_id", "_target", *SOURCE_ORDER], "_cell")
-    # Parse in long form (two cleaner chains instead of one per measure), then
-    # pick per measure: parsing the first row's cell equals picking the first
-    # row's parsed value.
-    long = clean_percentage(long, "_cell", "_pct")
-    long = clean_currency(long, "_cell", "_money")
-    return long.withColumn("_v", F.when(F.col("_target").isin(percent_cols or []), F.col("_pct"))
-                           .otherwise(F.col("_money")))
+    return resolved.where(F.col("company_id").isNotNull()).withColumn("_target", target).where(F.col("_target").isNotNull())
+
+
+def _with_values(cells: DataFrame, percent_cols: list[str] | None) -> DataFrame:
+    """Parse ``_cell`` into ``_v``, as a percentage or as money; in long form two cleaner chains do for all measures."""
+    cells = clean_percentage(cells, "_cell", "_pct")
+    cells = clean_currency(cells, "_cell", "_money")
+    return cells.withColumn("_v", F.when(F.col("_target").isin(percent_cols or []), F.col("_pct")).otherwise(F.col("_money")))
+
+
+def statement_cells(resolved: DataFrame, labels: dict[str, str], percent_cols: list[str] | None = None,
+                    measure: str | None = None) -> DataFrame:
+    """Every year cell of known companies: ``company_id``, ``year``, ``_target`` (measure), source order and ``_v``."""
+    known = _labelled_rows(resolved, labels, measure)
+    return _with_values(unpivot_years(known, ["company_id", "_target", *SOURCE_ORDER], "_cell"), percent_cols)
+
+
+def chosen_cells(resolved: DataFrame, labels: dict[str, str], measures: list[str], percent_cols: list[str] | None = None,
+                 measure: str | None = None, pick: str = "first") -> DataFrame:
+    """The year cells of each company's first (or last) row per measure: ``company_id``, ``year``, ``_target`` and ``_v``.
+
+    Rows are chosen whole, before their years are unpivoted and parsed, so one row per task and company is shuffled
+    instead of one per cell, and only chosen cells are parsed.
+    """
+    known = _labelled_rows(resolved, labels, measure)
+    years = year_columns(known)
+    cells = F.struct(*[F.col(f"`{c}`").cast("string").alias(f"y{i}") for i, c in enumerate(years)])
+    place = F.struct(*SOURCE_ORDER)
+    pick_fn = F.min_by if pick == "first" else F.max_by
+    rows = known.groupBy("company_id").agg(*[pick_fn(cells, F.when(F.col("_target") == m, place)).alias(m) for m in measures])
+    by_measure = rows.select("company_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("target"), F.col(m).alias("cells")) for m in measures])).alias("m"))
+    by_year = by_measure.select("company_id", F.col("m.target").alias("_target"), F.explode(F.array(*[
+        F.struct(F.lit(year).alias("year"), F.col(f"m.cells.y{i}").alias("cell")) for i, year in enumerate(years.values())])).alias("y"))
+    return _with_values(by_year.select("company_id", "_target", "y.year", F.col("y.cell").alias("_cell")), percent_cols)
 
 
 def stage_statement(
@@ -204,8 +229,7 @@ def stage_statement(
     Rows whose cleaned ticker is not a loaded company are dropped.  Per company,
     year and measure the value is the cell of the first row in source order
     carrying that measure's label (``pick="last"`` takes the last row instead),
-    even if the cell is empty.  One aggregate does the pick for all measures,
-    with map-side partial aggregation.  ``measure`` names what a sheet without
+    even if the cell is empty.  ``measure`` names what a sheet without
     ``line_item`` holds; the table's other measures are then NULL.
     """
     if "ticker" not in sheet.columns:
@@ -214,13 +238,9 @@ def stage_statement(
     dropped = resolved.where(F.col("company_id").isNull()).select(
         *SOURCE_ORDER, "ticker", F.lit("unknown company").alias("drop_reason")
     )
-    long = statement_cells(resolved, labels, percent_cols, measure)
-    pick_fn = F.min_by if pick == "first" else F.max_by
     measures = [c for c in table.names if c not in ("company_id", "year")]
-    ordered = F.struct(*[F.col(c) for c in SOURCE_ORDER])
-    wide = long.groupBy("company_id", "year").agg(*[
-        pick_fn(F.col("_v"), F.when(F.col("_target") == m, ordered)).alias(m) for m in measures
-    ])
+    cells = chosen_cells(resolved, labels, measures, percent_cols, measure, pick)
+    wide = cells.groupBy("company_id", "year").agg(*[F.max(F.when(F.col("_target") == m, F.col("_v"))).alias(m) for m in measures])
     typed = wide.select(*table.names)
     staged = gate(typed, table, ["company_id", "year"], enforce)
     return Staged(table, staged, dropped, sheet, ["company_id", "year"])
