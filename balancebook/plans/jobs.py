@@ -23,8 +23,10 @@ from ..session import checkpoint_df, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
 from . import analytics as A
+from . import load_faults
 from . import loads as L
 from . import pipeline as P
+from . import price_history, screens
 from . import trends as T
 from .raw import RawLoads
 
@@ -139,6 +141,57 @@ def company_factsheet(spark, source_dir):
     return T.company_factsheet(r.companies, r.sectors, r.pl, r.prices, r.documents, r.proscons)
 
 
+def free_cash_flow(spark, source_dir):
+    """Free cash flow per company and year, ranked within the year."""
+    r = RawLoads(spark, source_dir)
+    return screens.free_cash_flow(r.cf, r.bs, r.pl)
+
+
+def financial_strength(spark, source_dir):
+    """Nine signals of financial strength per company and year."""
+    r = RawLoads(spark, source_dir)
+    return screens.financial_strength(r.pl, r.bs, r.cf, r.analysis)
+
+
+def peer_comparison(spark, source_dir):
+    """Every company's place in its sector by margin, return, debt and valuation."""
+    return screens.peer_comparison(company_year_panel(spark, source_dir))
+
+
+def yield_comparison(spark, source_dir):
+    """Dividend and earnings yields, as reported and as prices and statements give them."""
+    r = RawLoads(spark, source_dir)
+    return screens.yield_comparison(r.ratios, r.pl, r.prices)
+
+
+def price_trends(spark, source_dir):
+    """Days on which a share's trend turned."""
+    return price_history.price_trends(RawLoads(spark, source_dir).prices)
+
+
+def price_gaps(spark, source_dir):
+    """Stretches of trading days for which a company's prices are missing."""
+    return price_history.price_gaps(RawLoads(spark, source_dir).prices)
+
+
+def price_versions(spark, source_dir):
+    """Every version of each daily price, with the time it held."""
+    r = RawLoads(spark, source_dir)
+    return price_history.price_versions(r.sheet("price_feed"), r.company_dim)
+
+
+def missing_companies(spark, source_dir):
+    """Companies that the load left out, with the reason and the rows lost with them."""
+    r = RawLoads(spark, source_dir)
+    return load_faults.missing_companies({name: r.sheet(name) for name in load_faults.SHEETS}, r.companies, r.companies_staged)
+
+
+def unreadable_cells(spark, source_dir):
+    """Raw cells that the loads can't read, with their place."""
+    r = RawLoads(spark, source_dir)
+    return load_faults.unreadable_cells({name: r.sheet(name) for name in load_faults.SHEETS})
+
+
 def restated_figures(spark, source_dir):
     """Statement figures reported with different values."""
     r = RawLoads(spark, source_dir)
