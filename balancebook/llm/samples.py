@@ -18,16 +18,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 50_000) -> DataFrame:
     """At most ``per_label`` documents of each label, as (doc_id, text, label), chosen by the hash of their id.
 
-    ``labels`` has (doc_id, label).  NULL labels, held-out documents, NULL or empty texts and texts longer than
-    ``max_chars`` are not sampled.  Ids are ranked before their texts are fetched, so a frequent label moves only
-    ids.  An id with several labels counts under the smallest.
+    ``labels`` has (doc_id, label).  NULL labels, held-out documents and NULL or empty texts are not sampled.  Of a
+    text longer than ``max_chars`` the sample has a passage of that length, from a place that the id's hash sets.
+    Ids are ranked before their texts are fetched, so a frequent label moves only ids.  An id with several labels
+    counts under the smallest.
     """
-    able = docs.where(F.length("text").between(1, max_chars)).select("doc_id").distinct()
+    able = docs.where(F.length("text") > 0).select("doc_id").distinct()
     usable = (labels.where("label is not null and doc_id is not null").where(~held_out())
               .groupBy("doc_id").agg(F.min("label").alias("label")).join(able, "doc_id"))
     chosen = _first_ids(few_per_part(usable, per_label), per_label, "label").select("doc_id", "label")
-    found = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars)).join(F.broadcast(chosen), "doc_id")
-    return found.dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int")
+    found = docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id")
+    passage = F.substring(F.col("text"), start + 1, F.lit(max_chars))
+    return found.select("doc_id", passage.alias("text"), "label").dropDuplicates(["doc_id"])
 
 
 def few_per_part(usable: DataFrame, per_label: int) -> DataFrame:

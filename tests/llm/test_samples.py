@@ -16,3 +16,12 @@ def test_sample_is_the_first_ids_by_hash(spark):
 def test_each_partition_sends_few_ids(spark):
     labels = spark.range(0, 3000, 1, 6).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("label"))
     assert few_per_part(labels, 20).groupBy("label").count().orderBy("label").collect() == [(0, 120), (1, 120)]
+
+
+def test_long_texts_give_a_passage(spark):
+    text = "".join(chr(97 + i % 26) for i in range(500))
+    docs = spark.createDataFrame([(i, text if i % 2 else "short", "xy"[i % 2]) for i in range(1, 40)] + [(50, "", "x"), (51, None, "y")], "doc_id long, text string, lang string")
+    found = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), 9, 100).collect()
+    assert [sum(row.label == label for row in found) for label in "xy"] == [9, 9]
+    long = {row.text for row in found if row.label == "y"}
+    assert len(long) > 1 and all(len(x) == 100 and x in text for x in long) and {row.text for row in found if row.label == "x"} == {"short"}
