@@ -10,7 +10,8 @@ the corpus.  Equal windows have the same smallest hash of a few neighbouring wor
 their key, so only windows whose key recurs can be repeated:
 
 * Neighbouring windows that have their key at the same place form one unit.  Keys are
-  counted over the corpus, and bit tables of bounded size hold those that recur.
+  counted over the corpus.  Bit tables hold those that recur; where they would outgrow
+  their bound, each text gets the recurring keys of its own by a join instead.
 * Where all units of a key are equal, units are compared whole.  Where they differ, as
   at the ends of a passage, their windows are compared one by one.
 * Two keys with the same bit only send more rows to be compared, never change a result.
@@ -68,8 +69,8 @@ def window_units(hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple
     return keys[least[opens]], windows[opens], windows[closes] + size
 
 
-def _recurring_keys(docs: DataFrame, size: int) -> np.ndarray:
-    """Two bit tables by the last bits of a key: whether it recurs, and whether its units differ."""
+def _recurring_keys(docs: DataFrame, size: int) -> DataFrame:
+    """The keys of several units, and whether these units differ."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,14 +80,16 @@ def _recurring_keys(docs: DataFrame, size: int) -> np.ndarray:
                 digests = texts.sequence_hashes(hashes, first, end)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64))], ["key", "digest"])
 
-    recurring = checkpoint_df(docs.select("text").mapInArrow(keyed, "key long, digest long").groupBy("key")
-                              .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-                              .where("n > 1").select("key", F.expr("low <> high").alias("differ")))
-    bits = min(MOST_BITS, 1 << max(6, (KEY_BITS * recurring.count()).bit_length()))
+    return checkpoint_df(docs.select("text").mapInArrow(keyed, "key long, digest long").groupBy("key")
+                         .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+                         .where("n > 1").select("key", F.expr("low <> high").alias("differ")))
+
+
+def _bit_tables(recurring: DataFrame, bits: int) -> np.ndarray:
+    """Two bit tables by the last bits of a key: whether it recurs, and whether its units differ."""
     slots = recurring.select("differ", F.expr(f"key & {bits - 1}L").alias("slot"))
     found = (slots.select("differ", F.expr("slot div 64").alias("at"), F.expr("shiftleft(1L, int(slot % 64))").alias("bit"))
              .groupBy("at").agg(F.expr("bit_or(bit)").alias("recurs"), F.expr("bit_or(if(differ, bit, 0L))").alias("differs")).toArrow())
-    release(recurring)
     tables = np.zeros((2, bits // 64), np.uint64)
     for table, name in zip(tables, ("recurs", "differs"), strict=True):
         table[found["at"].to_numpy()] = found[name].to_numpy().view(np.uint64)
@@ -98,19 +101,46 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _compared_units(docs: DataFrame, size: int) -> DataFrame:
+def _with_own_keys(docs: DataFrame, recurring: DataFrame, size: int) -> DataFrame:
+    """The texts that have recurring keys, with lists of these (``recurs``) and of those whose units differ (``differs``)."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in texts.blocks(batch.column(2)):
+                hashes, _, _, first_word = texts.words(data, offsets)
+                keys, first, _ = window_units(hashes, first_word, size)
+                own = batch.select([0, 1]).take(pa.array(row + np.searchsorted(first_word, first, "right") - 1))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(keys.view(np.int64))], ["doc_id", "text_key", "key"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    own = (docs.mapInArrow(keyed, f"doc_id {id_type}, text_key long, key long").join(recurring, "key").groupBy("doc_id", "text_key")
+           .agg(F.collect_set("key").alias("recurs"), F.collect_set(F.when(F.col("differ"), F.col("key"))).alias("differs")))
+    same = docs["doc_id"].eqNullSafe(own["doc_id"]) & (docs["text_key"] == own["text_key"])
+    return docs.join(own, same).select(*(docs[c] for c in docs.columns), "recurs", "differs")
+
+
+def _compared_units(docs: DataFrame, size: int, most_bits: int) -> DataFrame:
     """The units and single windows that may be repeated, with their digest and place in words and characters."""
-    tables = docs.sparkSession.sparkContext.broadcast(_recurring_keys(docs, size))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    recurring = _recurring_keys(docs, size)
+    bits = 1 << max(6, (KEY_BITS * recurring.count()).bit_length())
+    if bits <= most_bits:
+        tables = docs.sparkSession.sparkContext.broadcast(_bit_tables(recurring, bits))
+    else:
+        tables, docs = None, _with_own_keys(docs, recurring, size)
+
+    def marked(keys: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        if tables:
+            return _has(tables.value[0], keys), _has(tables.value[1], keys)
+        return tuple(np.isin(keys.view(np.int64), rows.column(name).flatten().to_numpy()) for name in ("recurs", "differs"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recurs, differs = tables.value
         for batch in batches:
             for row, data, offsets in texts.blocks(batch.column(2)):
                 hashes, starts, ends, first_word = texts.words(data, offsets)
                 keys, first, end = window_units(hashes, first_word, size)
-                may = _has(recurs, keys)
-                keys, first, end = keys[may], first[may], end[may]
-                single = _has(differs, keys)
+                may, single = marked(keys, batch.slice(row, len(offsets) - 1))
+                single, first, end = single[may], first[may], end[may]
                 parts = np.where(single, end - first - size + 1, 1)
                 nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 first = np.repeat(first, parts) + nth
@@ -126,17 +156,20 @@ def _compared_units(docs: DataFrame, size: int) -> DataFrame:
                     ["doc_id", "text_key", "digest", "word", "n_words", "start", "length"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return checkpoint_df(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+    units = checkpoint_df(docs.mapInArrow(
         listed, f"doc_id {id_type}, text_key long, digest long, word int, n_words int, start int, length int"))
+    release(recurring)
+    return units
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 20, most_bits: int = MOST_BITS) -> DataFrame:
     """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``length`` (characters), ``n_words``, ``first_doc_id``.
 
     Every run of at least ``min_words`` words that stood earlier lies in a span; runs that touch form one.
     ``first_doc_id`` is the smallest document that has a part of it first; ``text_key`` is ``xxhash64(text)``.
+    ``most_bits`` bounds the tables that every task gets and doesn't change the result.
     """
-    units = _compared_units(docs, min_words)
+    units = _compared_units(docs, min_words, most_bits)
     place = F.struct("doc_id", "text_key", "word")
     kept = checkpoint_df(units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                          .where("kept <> last").select("digest", "kept"))

@@ -79,3 +79,13 @@ def test_copies_repeated_rows_and_ids(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).count() == 0 and without_repeats(docs).columns == docs.columns
+
+
+def test_bounded_tables_change_nothing(spark):
+    r = random.Random(9)
+    passages = [" ".join(f"w{r.randrange(10**9)}" for _ in range(n)) for n in (20, 31, 60)]
+    docs = spark.createDataFrame([(i if i else None, f"{sentence(r, 9)} {r.choice(passages)} {sentence(r, 9)} {r.choice(passages)}", "") for i in range(30)]
+                                 + [(40, None, ""), (41, "", "")], SCHEMA)
+    order = ["doc_id", "start"]
+    expected = repeated_passages(docs).orderBy(order).collect()
+    assert len(expected) > 40 and repeated_passages(docs, most_bits=64).orderBy(order).collect() == expected
