@@ -12,8 +12,8 @@ threshold.  The join filters by prefixes under two global token orders:
   hundred hash values.  Two signatures differ in no more bits than the sets differ
   in tokens, so pairs with too many differing bits go before any set is fetched.
   Counts per hash value do the same for long texts, whose parities differ by chance.
-* Rarity comes from fixed-size tables of hashed counters over the whole corpus.
-  A collision only moves a shingle in the orders, never a result.
+* Rarity comes from tables of hashed counters over the whole corpus, which grow with it
+  up to a bound.  A collision only moves a shingle in the orders, never a result.
 * A bucket (the classes that share a prefix token) is not expanded into all
   pairs.  First each member meets the bucket's pivot, the class with the fewest
   rarer shingles, which is the likely centre of a group of copies.  Then only
@@ -41,75 +41,84 @@ from balancebook.llm.components import connected_groups
 from balancebook.operators.joins import broadcast_if_small
 from balancebook.session import checkpoint_df, release
 
-COUNTERS = 1 << 20
+#: Counters of words, and the most counters of shingles: 128 MB in a task that counts, 32 MB afterwards.
+WORD_COUNTERS, MOST_COUNTERS = 1 << 20, 1 << 25
 SIGNATURE = ["s0", "s1", "s2", "s3"]
-_STRIPES = 128
+#: Counters are added up in stripes of this length, by this many tasks.
+_STRIPE, _TASKS = 1 << 17, 128
 #: Lists of ids or tokens up to this estimated size are sent to the texts; longer ones are joined by shuffling.
 SMALL_BYTES = 16 << 20
 
 
 class Rarity:
-    """Grades shingles by how often they are expected in the corpus, from two fixed tables of hashed counters.
+    """Grades shingles by how often they are expected in the corpus, from two tables of hashed counters.
 
     The estimate is the larger of the count under the shingle's own counter and the product of its words'
     shares.  The first catches passages that many texts repeat, the second common words that meet by chance.
+    ``shingle_logs`` holds eighths of the counts' base-2 logarithms.
     """
 
-    def __init__(self, words: np.ndarray, shingles: np.ndarray):
+    def __init__(self, words: np.ndarray, shingle_logs: np.ndarray):
         self.total = max(float(words.sum()), 1.0)
         self.word_logs = np.log2(np.maximum(words, 1) / self.total).astype(np.float32)
-        self.shingle_logs = np.log2(np.maximum(shingles, 1)).astype(np.float32)
+        self.shingle_logs = shingle_logs
 
     def grades(self, hashes: np.ndarray, first_word: np.ndarray, found: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
         """Expected log2 counts of the shingles ``found`` in a block of texts."""
         sums = np.zeros(len(hashes) + 1)
-        np.cumsum(self.word_logs[_counter(hashes)], out=sums[1:])
+        np.cumsum(self.word_logs[_counter(hashes, WORD_COUNTERS)], out=sums[1:])
         at = np.arange(len(found)) + np.repeat(first_word[:-1] - first[:-1], np.diff(first))
         ends = np.minimum(at + size, np.repeat(first_word[1:], np.diff(first)))
         chance = np.round(sums[ends] - sums[at] + np.log2(self.total), 1)
-        return np.maximum(chance, self.shingle_logs[_counter(found)])
+        return np.maximum(chance, self.shingle_logs[_counter(found, len(self.shingle_logs))] / 8)
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return (hashes & np.uint64(counters - 1)).astype(np.int64)
 
 
 def rarity(docs: DataFrame, words: int) -> Rarity:
-    """Count words and shingles over all texts, into tables whose size doesn't depend on the corpus."""
+    """Count words and shingles over all texts; there is a shingle counter for every eight bytes of text, up to ``MOST_COUNTERS``."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(MOST_COUNTERS, max(WORD_COUNTERS, 1 << (size // 8).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * COUNTERS, np.int64)
+        totals = np.zeros(WORD_COUNTERS + counters, np.uint32)
         for batch in batches:
             for _, data, offsets in texts.blocks(batch.column(0)):
                 hashes, _, _, first_word = texts.words(data, offsets)
                 found, _ = texts.shingles(hashes, first_word, words)
-                totals[:COUNTERS] += np.bincount(_counter(hashes), minlength=COUNTERS)
-                totals[COUNTERS:] += np.bincount(_counter(found), minlength=COUNTERS)
-        yield _stripes({i: x for i, x in enumerate(totals.reshape(_STRIPES, -1)) if x.any()})
+                np.add.at(totals, _counter(hashes, WORD_COUNTERS), np.uint32(1))
+                np.add.at(totals, WORD_COUNTERS + _counter(found, counters), np.uint32(1))
+        for i, stripe in enumerate(totals.reshape(-1, _STRIPE)):
+            if stripe.any():
+                yield _packed(i, stripe)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for stripe, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = _unpacked(packed.as_py())
-                totals[stripe] = totals[stripe] + part if stripe in totals else part
-        yield _stripes(totals)
+                part = np.frombuffer(zlib.decompress(packed.as_py()), np.uint32)
+                totals[stripe] = totals[stripe] + part if stripe in totals else part.astype(np.int64)
+        for stripe, total in totals.items():
+            is_words = stripe < WORD_COUNTERS // _STRIPE
+            yield _packed(stripe, total if is_words else np.minimum(np.log2(np.maximum(total, 1)) * 8, 255).astype(np.uint8))
 
     schema = "stripe int, packed binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(_STRIPES, "stripe").mapInArrow(add, schema)
-    counts = np.zeros((_STRIPES, 2 * COUNTERS // _STRIPES), np.int64)
-    for row in parts.toLocalIterator():  # one row per stripe of the fixed-size tables
-        counts[row.stripe] = _unpacked(row.packed)
-    return Rarity(*counts.reshape(2, -1))
-
-
-def _stripes(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = [zlib.compress(x.astype(np.int64).tobytes(), 1) for x in totals.values()]
-    return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], ["stripe", "packed"])
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.int64)
+    parts = docs.select("text").mapInArrow(count, schema).repartition(_TASKS, "stripe").mapInArrow(add, schema)
+    word_counts, shingle_logs = np.zeros(WORD_COUNTERS, np.int64), np.zeros(counters, np.uint8)
+    for row in parts.toLocalIterator():  # at most one row per stripe of the bounded tables
+        data, at = zlib.decompress(row.packed), row.stripe * _STRIPE
+        if at < WORD_COUNTERS:
+            word_counts[at : at + _STRIPE] = np.frombuffer(data, np.int64)
+        else:
+            shingle_logs[at - WORD_COUNTERS :][:_STRIPE] = np.frombuffer(data, np.uint8)
+    return Rarity(word_counts, shingle_logs)
+
+
+def _packed(stripe: int, values: np.ndarray) -> pa.RecordBatch:
+    data = zlib.compress(values.tobytes(), 1)
+    return pa.RecordBatch.from_arrays([pa.array([stripe], pa.int32()), pa.array([data], pa.binary())], ["stripe", "packed"])
 
 
 def prefix_length(size: int, percent: int) -> int:
