@@ -20,7 +20,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import apply_cleaners, clean_currency, clean_percentage, clean_text
+from ..functions.cleaning import apply_cleaners, clean_currency, clean_percentage, clean_text, clean_ticker
 from ..operators.ordering import accept_unique_in_order, first_per_key, number_in_order, source_of_position, with_position
 from ..operators.reshape import map_labels, rename_columns, resolve_company_id, unpivot_years, year_columns
 from ..session import checkpoint_df
@@ -246,6 +246,12 @@ def stage_statement(
     return Staged(table, staged, dropped, sheet, ["company_id", "year"])
 
 
+def first_labelled_rows(sheet: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """The sheet's first row per ticker and measure, unchanged: all that a statement load can use, whichever companies are known later."""
+    keyed = clean_ticker(sheet, "ticker", "_ticker").withColumn("_target", map_labels(F.col("line_item"), labels))
+    return first_per_key(keyed.where("_ticker is not null and _target is not null"), ["_ticker", "_target"]).drop("_ticker", "_target")
+
+
 def stage_profitloss(pl_sheet, company_dim, enforce=True, pick="first", measure="sales") -> Staged:
     return stage_statement(pl_sheet, company_dim, PROFITANDLOSS, PL_LABELS, PL_PERCENT_COLUMNS, enforce, pick, measure)
 
@@ -284,19 +290,26 @@ def restated_figures(pl_sheet: DataFrame, bs_sheet: DataFrame, cf_sheet: DataFra
 # ---------------------------------------------------------------------------
 
 
+PRICE_CLEANING = {
+    "price_date": ("date", "price_date"),
+    "open_price": ("double", "open_price"),
+    "high_price": ("double", "high_price"),
+    "low_price": ("double", "low_price"),
+    "close_price": ("double", "close_price"),
+    "adjusted_close": ("double", "adjusted_close"),
+    "volume": ("long", "volume"),
+}
+
+
 def clean_prices(price_feed: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Resolve companies and type the feed; every input row is kept (repeats too)."""
-    raw = rename_columns(price_feed, PRICE_HEADERS)
-    resolved = resolve_company_id(raw, company_dim)
-    return apply_cleaners(resolved, {
-        "price_date": ("date", "price_date"),
-        "open_price": ("double", "open_price"),
-        "high_price": ("double", "high_price"),
-        "low_price": ("double", "low_price"),
-        "close_price": ("double", "close_price"),
-        "adjusted_close": ("double", "adjusted_close"),
-        "volume": ("long", "volume"),
-    })
+    return apply_cleaners(resolve_company_id(rename_columns(price_feed, PRICE_HEADERS), company_dim), PRICE_CLEANING)
+
+
+def first_prices_by_ticker(price_feed: DataFrame) -> DataFrame:
+    """The typed rows of a feed that can be first of their ticker and day, whichever companies are known later."""
+    typed = apply_cleaners(clean_ticker(rename_columns(price_feed, PRICE_HEADERS), "ticker"), PRICE_CLEANING)
+    return first_prices(typed.withColumnRenamed("ticker", "company_id")).withColumnRenamed("company_id", "ticker").drop("candidates")
 
 
 def first_prices(typed: DataFrame) -> DataFrame:
@@ -322,7 +335,11 @@ def stage_prices(price_feed: DataFrame, company_dim: DataFrame, enforce: bool =
     Exact repeats and later corrections therefore change nothing.  ``candidates`` of the rows tells how many
     input rows were not dropped.
     """
-    typed = clean_prices(price_feed, company_dim)
+    return stage_typed_prices(clean_prices(price_feed, company_dim), price_feed, enforce)
+
+
+def stage_typed_prices(typed: DataFrame, price_feed: DataFrame, enforce: bool = True) -> Staged:
+    """``stage_prices`` for a feed whose rows are typed and have a ``company_id``."""
     reason = (
         F.when(F.col("company_id").isNull(), F.lit("unknown company"))
         .when(F.col("price_date").isNull(), F.lit("missing price_date"))
@@ -352,22 +369,44 @@ def stage_flat(
     unique rules, if the table has any, run in source order.
     """
     raw = rename_columns(sheet, header_map) if header_map else sheet
-    targets = {c: t for c, t in table.columns if c != "company_id"}
-    unknown = [c for c in raw.columns if c not in targets and c not in _PASS_THROUGH]
-    if unknown:
-        raise ValueError(f"headers name no column of {table.name}: {unknown}")
+    _check_headers(raw, table)
     resolved = resolve_company_id(raw, company_dim)
-    dropped = resolved.where(F.col("company_id").isNull()).select(
-        *SOURCE_ORDER, "ticker", F.lit("unknown company").alias("drop_reason")
-    )
-    known = resolved.where(F.col("company_id").isNotNull())
-    for c, t in targets.items():
-        if c not in known.columns:
-            known = known.withColumn(c, F.lit(None).cast("string"))
-    typed = apply_cleaners(known, {c: (_FLAT_KINDS[t], c) for c, t in targets.items()})
+    typed = _typed_flat(resolved.where(F.col("company_id").isNotNull()), table)
     typed = _stage_table(typed.select(*SOURCE_ORDER, *table.names), materialize)
-    staged = gate(typed, table, SOURCE_ORDER, enforce)
-    return Staged(table, staged, dropped, sheet, SOURCE_ORDER)
+    return Staged(table, gate(typed, table, SOURCE_ORDER, enforce), _without_company(resolved), sheet, SOURCE_ORDER)
+
+
+def _check_headers(sheet: DataFrame, table: Table) -> None:
+    unknown = [c for c in sheet.columns if c not in table.names and c not in _PASS_THROUGH]
+    if unknown:
+        raise ValueError(f"headers name no column of {table.name}: {unknown}")
+
+
+def _typed_flat(rows: DataFrame, table: Table) -> DataFrame:
+    """Clean and type every column of the table but ``company_id``; columns that the rows lack are NULL."""
+    targets = {c: t for c, t in table.columns if c != "company_id"}
+    for c in targets:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
+    return apply_cleaners(rows, {c: (_FLAT_KINDS[t], c) for c, t in targets.items()})
+
+
+def _without_company(resolved: DataFrame) -> DataFrame:
+    return resolved.where(F.col("company_id").isNull()).select(*SOURCE_ORDER, "ticker", F.lit("unknown company").alias("drop_reason"))
+
+
+def typed_flat_rows(sheet: DataFrame, table: Table) -> DataFrame:
+    """Every row of a flat sheet with its canonical ticker and typed columns, before companies are looked up."""
+    _check_headers(sheet, table)
+    targets = [c for c in table.names if c != "company_id"]
+    return _typed_flat(clean_ticker(sheet, "ticker"), table).select(*SOURCE_ORDER, "ticker", *targets)
+
+
+def stage_typed_flat(typed: DataFrame, company_dim: DataFrame, table: Table) -> Staged:
+    """``stage_flat`` for rows that ``typed_flat_rows`` made."""
+    resolved = resolve_company_id(typed, company_dim)
+    known = resolved.where(F.col("company_id").isNotNull()).select(*SOURCE_ORDER, *table.names)
+    return Staged(table, gate(known, table, SOURCE_ORDER), _without_company(resolved), typed, SOURCE_ORDER)
 
 
 def stage_analysis(sheet, company_dim, enforce=True) -> Staged:

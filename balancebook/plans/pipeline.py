@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.contracts import stored_max_id
+from ..operators.joins import broadcast_if_small
 from ..operators.ordering import number_in_order, number_within_groups
 from ..schema import COMPANIES, SECTORS, SOURCE_ORDER, TABLES
 from ..session import checkpoint_df, path_exists, read_text, release, write_text
@@ -72,11 +73,22 @@ def audit_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in AUDIT_COLUMNS) for r in rows], AUDIT_SCHEMA)
 
 
-def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_file: str, append: bool = False) -> dict:
+def _with_company_ids(accepted: DataFrame, known_ids: DataFrame | None) -> DataFrame:
+    """Number companies in source order; those in ``known_ids`` keep their id, and new ids follow the largest of these."""
+    if known_ids is None:
+        return number_in_order(accepted, SOURCE_ORDER, out="company_id")
+    last = known_ids.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
+    matched = checkpoint_df(accepted.join(broadcast_if_small(known_ids), "ticker", "left"))
+    new = number_in_order(matched.where("company_id is null").drop("company_id"), SOURCE_ORDER, out="company_id", start=last)
+    return matched.where("company_id is not null").unionByName(new)
+
+
+def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_file: str, append: bool = False,
+               known_ids: DataFrame | None = None) -> dict:
     """Materialise one staged load: staging, curated table, quarantine; return its audit row.
 
     Every input row counts as attempted, and every dropped or quarantined one as failed.  ``append`` keeps the stored
-    rows, and new ids follow theirs.
+    rows, and new ids follow theirs.  ``known_ids`` (``ticker``, ``company_id``) are ids that companies keep.
     """
     table = staged.table
     target = target_dir.rstrip("/")
@@ -93,8 +105,7 @@ def write_load(spark: SparkSession, staged: L.Staged, target_dir: str, source_fi
     now = F.current_timestamp()
     append = append and path_exists(spark, f"{target}/{table.name}")
     if table.name == "companies":
-        out = number_in_order(accepted.drop("company_id"), SOURCE_ORDER, out="company_id")
-        out = out.select(*table.names)
+        out = _with_company_ids(accepted.drop("company_id"), known_ids).select(*table.names)
     elif table.name == "sectors":
         out = accepted.select(*table.names)
     else:
@@ -235,14 +246,14 @@ def _marker_path(target_dir: str, table_name: str) -> str:
     return f"{target_dir.rstrip('/')}/_done/{table_name}.json"
 
 
-def _finished(spark: SparkSession, target_dir: str, table_name: str) -> tuple[str | None, dict | None]:
+def finished_load(spark: SparkSession, target_dir: str, table_name: str) -> tuple[str | None, dict | None]:
     """Version and audit row of a table's last load, if it ended well."""
     marker = json.loads(read_text(spark, _marker_path(target_dir, table_name)) or "{}")
     row = marker.get("audit")
     return marker.get("version"), row and row | {"load_timestamp": dt.datetime.fromisoformat(row["load_timestamp"])}
 
 
-def _mark(spark: SparkSession, target_dir: str, table_name: str, version: str | None = None, row: dict | None = None) -> None:
+def mark_load(spark: SparkSession, target_dir: str, table_name: str, version: str | None = None, row: dict | None = None) -> None:
     row = row and row | {"load_timestamp": row["load_timestamp"].isoformat()}
     write_text(spark, _marker_path(target_dir, table_name), json.dumps({"version": version, "audit": row}))
 
@@ -294,7 +305,7 @@ def _load_all(spark: SparkSession, sources: dict[str, Source], target_dir: str)
     _publish_audit(spark, target_dir, rows)  # nothing of an earlier run stays
     for table_name, _sheet in LOAD_ORDER:
         parent = {"sectors": None, "companies": "sectors"}.get(table_name, "companies")
-        version, saved = _finished(spark, target_dir, table_name)
+        version, saved = finished_load(spark, target_dir, table_name)
         if table_name not in sources:
             versions[table_name] = version
             continue
@@ -307,14 +318,14 @@ def _load_all(spark: SparkSession, sources: dict[str, Source], target_dir: str)
             if version == present:
                 row = saved
             else:
-                _mark(spark, target_dir, table_name)  # until it is loaded, the table belongs to no version
+                mark_load(spark, target_dir, table_name)  # until it is loaded, the table belongs to no version
                 try:
                     row = load_one(spark, table_name, source, target_dir)
                 except (FileNotFoundError, UnreadableInput) as exc:
                     _publish_audit(spark, target_dir, [*rows, exc.audit_row])
                     raise
                 if row["status"] != "FAILED":
-                    _mark(spark, target_dir, table_name, present, row)
+                    mark_load(spark, target_dir, table_name, present, row)
             versions[table_name] = None if row["status"] == "FAILED" else present
         rows.append(row)
         _publish_audit(spark, target_dir, rows)
