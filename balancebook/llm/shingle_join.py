@@ -295,8 +295,32 @@ def _near_signatures(pairs: DataFrame, signatures: DataFrame, percent: int) -> D
             .mapInArrow(near, "a long, b long"))
 
 
+def pack_set(tokens: np.ndarray, second: np.ndarray) -> bytes:
+    """A set as six bytes per token, those of its second-order prefix first.
+
+    48 bits tell the tokens of two sets apart as well as 64 do: two sets of 300 tokens hold a chance match once in three
+    billion pairs, and it counts only where their similarity is right at the threshold.
+    """
+    ordered = np.concatenate([second, np.setdiff1d(tokens, second, assume_unique=True)])
+    return (ordered >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    narrow = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :6] = narrow
+    return wide.view("<u8").ravel()
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """The number of tokens that two sets share."""
+    both = np.concatenate([x, y])
+    both.sort()
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int, rare: Broadcast) -> DataFrame:
-    """The full set and second-order prefix of every class in ``pairs``, from one document of each.
+    """The packed set of every class in ``pairs``, from one document of each.
 
     Each set names in ``centres`` the classes ``a`` whose sets it must meet as their ``b``, and in ``centre`` its own class
     if others must meet it.  So a set moves once per pair, and a centre's once for all of its pairs.
@@ -304,15 +328,14 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seconds, packed = [], [], []
+            rows, packed = [], []
             for row, tokens, grades in _sets(batch, words, rare.value):
                 rows.append(row)
-                seconds.append(prefixes(tokens, grades, percent)[1])
-                packed.append(tokens.tobytes())
+                packed.append(pack_set(tokens, prefixes(tokens, grades, percent)[1]))
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("class_id").take(at), batch.column("centre").take(at), batch.column("centres").take(at),
-                 _long_lists(seconds), pa.array(packed, pa.binary())], ["class_id", "centre", "centres", "second", "tokens"])
+                 pa.array(packed, pa.binary())], ["class_id", "centre", "centres", "tokens"])
 
     wanted = (pairs.select(F.explode(F.array(F.struct(F.col("a").alias("class_id"), F.col("a").alias("centre"), F.lit(None).cast("long").alias("of")),
                                              F.struct(F.col("b").alias("class_id"), F.lit(None).cast("long").alias("centre"), F.col("a").alias("of")))).alias("w"))
@@ -321,7 +344,7 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
     side = broadcast_if_small(chosen, SMALL_BYTES)
     found = (docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]) & (docs["text_key"] == side["text_key"]))
              .select("text", "class_id", "centre", "centres"))
-    sets = checkpoint_df(found.mapInArrow(full, "class_id long, centre long, centres array<long>, second array<long>, tokens binary"))
+    sets = checkpoint_df(found.mapInArrow(full, "class_id long, centre long, centres array<long>, tokens binary"))
     release(chosen)
     return sets
 
@@ -333,18 +356,15 @@ def _verified(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
+                x, y = unpack_set(x.as_buffer()), unpack_set(y.as_buffer())
+                meet = _common(x[: prefix_length(len(x), percent)], y[: prefix_length(len(y), percent)])
+                common = _common(x, y) if meet else 0
+                keep.append(meet > 0 and 100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    centres = sets.where("centre is not null").select(
-        F.col("centre").alias("a"), F.col("second").alias("second_a"), F.col("tokens").alias("tokens_a"))
-    members = sets.select(F.explode("centres").alias("a"), F.col("class_id").alias("b"), F.col("second").alias("second_b"), F.col("tokens").alias("tokens_b"))
-    met = members.join(centres, "a").where(F.arrays_overlap("second_a", "second_b"))
-    return checkpoint_df(met.select("a", "b", "tokens_a", "tokens_b").mapInArrow(similar, "a long, b long"))
+    centres = sets.where("centre is not null").select(F.col("centre").alias("a"), F.col("tokens").alias("tokens_a"))
+    members = sets.select(F.explode("centres").alias("a"), F.col("class_id").alias("b"), F.col("tokens").alias("tokens_b"))
+    return checkpoint_df(members.join(centres, "a").select("a", "b", "tokens_a", "tokens_b").mapInArrow(similar, "a long, b long"))
 
 
 def _labelled(buckets: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from balancebook.llm.shingle_join import near_copy_groups, one_per_group, signature
+from balancebook.llm.shingle_join import near_copy_groups, one_per_group, pack_set, signature, unpack_set
 
 
 def brute(rows, words, percent):
@@ -85,3 +85,11 @@ def test_signatures_never_differ_more_than_the_sets():
         bits = int(np.bitwise_count(signature(a) ^ signature(b)).sum())
         assert bits <= len(np.setxor1d(a, b))
         assert not (signature(a) ^ signature(a[::-1])).any()
+
+
+def test_packed_sets_keep_their_size_prefix_and_overlap():
+    tokens = np.unique(np.random.default_rng(7).integers(0, 1 << 63, 1000, dtype=np.uint64))
+    one, other = tokens[:700], tokens[300:]
+    packed = unpack_set(pack_set(one, one[5:25][::-1]))
+    assert len(packed) == 700 and set(packed[:20]) == set(one[5:25] >> np.uint64(16))
+    assert set(packed) & set(unpack_set(pack_set(other, other[:9]))) == set(tokens[300:700] >> np.uint64(16))
