@@ -258,7 +258,11 @@ def _buckets(described: DataFrame) -> DataFrame:
     shuffle of the prefixes finds both.  A group of near copies shares most of its prefix tokens, which spread over
     all tasks, so even a group of a third of all texts adds little to any one of them.
     """
-    rows = described.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
+    exploded = described.select("class_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    # Three plain numbers a row are shuffled, and the pivot's struct is made after that.
+    spot = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("n_shingles"))
+    rows = exploded.select("token", "class_id", spot.alias("spot")).repartition("token").select(
+        "class_id", F.col("spot").bitwiseAND((1 << 32) - 1).cast("int").alias("n"), F.shiftright("spot", 32).cast("int").alias("place"), "token")
     bucket = Window.partitionBy("token")
     marked = rows.select("*", F.min("class_id").over(bucket).alias("low"), F.max("class_id").over(bucket).alias("high"),
                          F.min(F.struct("place", "class_id", "n")).over(bucket).alias("pivot"))
