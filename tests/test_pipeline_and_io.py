@@ -249,3 +249,11 @@ def test_stream_ingest_survives_a_restart_and_equals_the_batch_load(spark, odd):
     assert_same_rows(got, expected, list(expected.columns))
     quarantine = spark.read.parquet(f"{run}/snapshot/_quarantine/stock_prices")
     assert quarantine.groupBy("company_id", "price_date").count().where("count > 1").count() == 0
+
+
+def test_a_large_report_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(250_000).coalesce(1).selectExpr(*[f"concat('made up\n', id) as {c}" for c in sinks.FAILURE_COLUMNS])
+    sinks.write_failures_csv(rows, f"{tmp_path}/report")
+    assert len(list((tmp_path / "report").glob("part-*.csv"))) == 3
+    back = sinks.read_failures_csv(spark, f"{tmp_path}/report")
+    assert back.distinct().count() == 250_000 and back.where("actual not like 'made up\n%'").isEmpty()
