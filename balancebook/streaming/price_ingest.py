@@ -65,11 +65,15 @@ def replace_months(spark: SparkSession, table: str, rows: DataFrame, pending: st
 
 
 def start_price_stream(spark: SparkSession, landing_dir: str, schema, company_dim: DataFrame, table_dir: str,
-                       checkpoint_dir: str, file_format: str = "parquet", max_files_per_trigger: int = 8,
+                       checkpoint_dir: str, file_format: str = "parquet", max_bytes_per_trigger: int = 1 << 30,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once every arrived file is processed."""
+    """Start the ingest stream; with ``available_now`` it stops once every arrived file is processed.
+
+    A batch takes files up to a total size, however many they are: each batch has fixed costs, and small files would
+    otherwise make many of them.
+    """
     stream = (spark.readStream.format(file_format).schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_dir))
+              .option("maxBytesPerTrigger", max_bytes_per_trigger).load(landing_dir))
     writer = (stream.writeStream.foreachBatch(_batch_writer(table_dir, company_dim))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

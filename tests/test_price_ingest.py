@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from balancebook.streaming.price_ingest import replace_months
+from balancebook.streaming.price_ingest import replace_months, start_price_stream
 
 SCHEMA = ("source_file string, row_num long, company_id long, price_date date, open_price double, high_price double, low_price double, "
           "close_price double, volume long, adjusted_close double")
@@ -37,3 +37,21 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     assert stored(spark, table) == {"2024-01-30": 1.0, "2024-02-01": 4.0, "2024-02-02": 3.0}
     replace_months(spark, table, rows(spark), f"{tmp_path}/p2")
     assert len(stored(spark, table)) == 3
+
+
+def test_many_small_files_are_one_batch_and_large_ones_several(spark, tmp_path):
+    feed = ("source_file string, row_num long, ticker string, trade_date string, open string, high string, low string, close string, "
+            "volume string, adj_close string")
+    made_up = [(f"f{i:02d}", 2, "ABC", f"2024-01-{i + 1:02d}", "1", "1", "1", str(i + 1), "5", "1") for i in range(20)]
+    spark.createDataFrame(made_up, feed).repartition(20, "source_file").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+    companies = spark.createDataFrame([("ABC", 1)], "ticker string, company_id long")
+
+    def run(name, **limit):
+        query = start_price_stream(spark, f"{tmp_path}/landing", feed, companies, f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress", **limit)
+        query.awaitTermination()
+        assert stored(spark, f"{tmp_path}/{name}/_prices_by_month") == {f"2024-01-{i + 1:02d}": i + 1.0 for i in range(20)}
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    size = sum(f.stat().st_size for f in (tmp_path / "landing").glob("*.parquet"))
+    assert run("whole") == 1
+    assert run("parts", max_bytes_per_trigger=size // 2) in (2, 3)
