@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -110,20 +110,29 @@ def rare_steps(rare: tuple[np.ndarray, np.ndarray], states: np.ndarray, symbols:
     return steps
 
 
-@lru_cache(maxsize=1)
-def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[np.ndarray, tuple[np.ndarray, np.ndarray], float]]]:
-    """The symbol table, and per language the transitions and the logarithm of the sample's size; kept per process."""
-    table = symbol_table(samples)
-    parsers = []
-    for _, text in samples:
-        sample, _ = to_symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32), table)
-        parsers.append((*phrase_steps(sample, WIDTH), float(np.log2(len(sample) + 2))))
-    return table, parsers
+class Parsers:
+    """What parses texts by the samples of each language, built where it is first used.
+
+    As a broadcast value it serves all tasks of a Python worker and goes when the worker turns to another stage.
+    """
+
+    def __init__(self, samples: tuple[tuple[str, str], ...]):
+        self.samples = samples
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, list[tuple[np.ndarray, tuple[np.ndarray, np.ndarray], float]]]:
+        """The symbol table, and per language the transitions and the logarithm of the sample's size."""
+        table = symbol_table(self.samples)
+        parsers = []
+        for _, text in self.samples:
+            sample, _ = to_symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32), table)
+            parsers.append((*phrase_steps(sample, WIDTH), float(np.log2(len(sample) + 2))))
+        return table, parsers
 
 
-def phrase_rates(data: np.ndarray, offsets: np.ndarray, samples: tuple[tuple[str, str], ...]) -> np.ndarray:
+def phrase_rates(data: np.ndarray, offsets: np.ndarray, known: Parsers) -> np.ndarray:
     """Normalised phrases per symbol of each text (row) under each language (column)."""
-    table, parsers = _parsers(samples)
+    table, parsers = known.tables
     chars = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
     symbols, keep = to_symbols(np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32), table)
@@ -169,7 +178,7 @@ def language_samples(docs: DataFrame, per_language: int = 60, max_chars: int = 3
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``: by how much the next best language needs more phrases, from 0 to 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(samples)
+    shared = docs.sparkSession.sparkContext.broadcast(Parsers(samples))
     names = [name for name, _ in samples]
     fresh = [c for c in docs.columns if c not in ("lang_pred", "score")]
 

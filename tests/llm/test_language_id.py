@@ -58,3 +58,20 @@ def test_odd_texts(spark):
     assert out[6:8] == [(6, "de"), (6, "en")] and out[8][1] in ("de", "en")
     assert {r.lang_pred for r in identify_languages(docs, ()).collect()} == {"und"}
     assert identify_languages(docs.limit(0), language_samples(docs.limit(0))).count() == 0
+
+
+def test_a_worker_drops_the_parsers_with_their_stage(spark):
+    docs = spark.createDataFrame([(i, "some words to read") for i in range(50)], "doc_id long, text string").repartition(8)
+    assert identify_languages(docs, (("de", "worte zum lesen " * 20), ("en", "words to read " * 20))).where("lang_pred = 'en'").count() == 50
+
+    def left(batches):
+        import gc
+
+        import pyarrow as pa
+
+        from balancebook.llm.language_id import Parsers
+
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(isinstance(x, Parsers) for x in gc.get_objects())])], ["n"])
+
+    assert {row.n for row in docs.mapInArrow(left, "n long").collect()} == {0}
