@@ -15,6 +15,9 @@ their key, so only windows whose key recurs can be repeated:
 * Where all units of a key are equal, units are compared whole.  Where they differ, as
   at the ends of a passage, their windows are compared one by one.
 * Two keys with the same bit only send more rows to be compared, never change a result.
+* What is compared moves once, to where all units with its digest meet.  Keys that hold a
+  notable share of all units would burden one task there, so theirs are summarised first
+  and joined with the summary.
 
 Rows that repeat both doc_id and text count as one document and are cut alike.
 NULL or blank texts have no units.  An empty table gives an empty result.
@@ -37,6 +40,8 @@ from balancebook.session import checkpoint_df, release
 SMALL_BYTES = 16 << 20
 #: Bits for each recurring key, and the most that a table has (16 MB).
 KEY_BITS, MOST_BITS = 16, 1 << 27
+#: A key is frequent if it has more than one in so many units; so there are fewer frequent keys than this.
+FREQUENT_SHARE = 10_000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,7 +75,7 @@ def window_units(hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple
 
 
 def _recurring_keys(docs: DataFrame, size: int) -> DataFrame:
-    """The keys of several units, and whether these units differ."""
+    """The keys of several units, the number of these units, and whether they differ."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +87,7 @@ def _recurring_keys(docs: DataFrame, size: int) -> DataFrame:
 
     return checkpoint_df(docs.select("text").mapInArrow(keyed, "key long, digest long").groupBy("key")
                          .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-                         .where("n > 1").select("key", F.expr("low <> high").alias("differ")))
+                         .where("n > 1").select("key", "n", F.expr("low <> high").alias("differ")))
 
 
 def _bit_tables(recurring: DataFrame, bits: int) -> np.ndarray:
@@ -120,10 +125,12 @@ def _with_own_keys(docs: DataFrame, recurring: DataFrame, size: int) -> DataFram
 
 
 def _compared_units(docs: DataFrame, size: int, most_bits: int) -> DataFrame:
-    """The units and single windows that may be repeated, with their digest and place in words and characters."""
+    """The units and single windows that may be repeated, with their digest, place in words and characters, and whether their key is frequent."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     recurring = _recurring_keys(docs, size)
-    bits = 1 << max(6, (KEY_BITS * recurring.count()).bit_length())
+    n_keys, n_units = recurring.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    frequent = recurring.where(F.col("n") > n_units / FREQUENT_SHARE).select("key").toArrow()["key"].to_numpy()
+    bits = 1 << max(6, (KEY_BITS * n_keys).bit_length())
     if bits <= most_bits:
         tables = docs.sparkSession.sparkContext.broadcast(_bit_tables(recurring, bits))
     else:
@@ -140,7 +147,7 @@ def _compared_units(docs: DataFrame, size: int, most_bits: int) -> DataFrame:
                 hashes, starts, ends, first_word = texts.words(data, offsets)
                 keys, first, end = window_units(hashes, first_word, size)
                 may, single = marked(keys, batch.slice(row, len(offsets) - 1))
-                single, first, end = single[may], first[may], end[may]
+                often, single, first, end = np.isin(keys[may].view(np.int64), frequent), single[may], first[may], end[may]
                 parts = np.where(single, end - first - size + 1, 1)
                 nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 first = np.repeat(first, parts) + nth
@@ -152,16 +159,27 @@ def _compared_units(docs: DataFrame, size: int, most_bits: int) -> DataFrame:
                 numbers = (first - first_word[rows], end - first, start - chars[offsets[rows]], chars[ends[end - 1]] - start)
                 own = batch.select([0, 1]).take(pa.array(row + rows))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(texts.sequence_hashes(hashes, first, end).view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers)],
-                    ["doc_id", "text_key", "digest", "word", "n_words", "start", "length"])
+                    [*own.columns, pa.array(texts.sequence_hashes(hashes, first, end).view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers),
+                     pa.array(np.repeat(often, parts))],
+                    ["doc_id", "text_key", "digest", "word", "n_words", "start", "length", "frequent"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     units = checkpoint_df(docs.mapInArrow(
-        listed, f"doc_id {id_type}, text_key long, digest long, word int, n_words int, start int, length int"))
+        listed, f"doc_id {id_type}, text_key long, digest long, word int, n_words int, start int, length int, frequent boolean"))
     release(recurring)
     return units
 
 
+def _with_first_place(units: DataFrame) -> DataFrame:
+    """The units with the first place of their digest, ``kept``; of frequent keys only those that have several places."""
+    place = F.struct("doc_id", "text_key", "word")
+    seldom = units.where("not frequent").withColumn("kept", F.min(place).over(Window.partitionBy("digest")))
+    often = units.where("frequent")
+    kept = checkpoint_df(often.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                         .where("kept <> last").select("digest", "kept"))
+    return seldom.unionByName(often.join(broadcast_if_small(kept, SMALL_BYTES), "digest"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 20, most_bits: int = MOST_BITS) -> DataFrame:
     """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``length`` (characters), ``n_words``, ``first_doc_id``.
 
@@ -170,13 +188,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, most_bits: int = MOS
     ``most_bits`` bounds the tables that every task gets and doesn't change the result.
     """
     units = _compared_units(docs, min_words, most_bits)
-    place = F.struct("doc_id", "text_key", "word")
-    kept = checkpoint_df(units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-                         .where("kept <> last").select("digest", "kept"))
-    # In a text that repeats itself at once, a window that overlaps its first occurrence would cut into that.
+    # The first occurrence stays.  In a text that repeats itself at once, a window that overlaps it would cut into it.
     overlaps = (F.struct("doc_id", "text_key").eqNullSafe(F.struct(F.col("kept.doc_id"), F.col("kept.text_key")))
                 & (F.col("word") - F.col("kept.word") < min_words))
-    later = (units.join(broadcast_if_small(kept, SMALL_BYTES), "digest").where(~overlaps)
+    later = (_with_first_place(units).where(~overlaps)
              .select("doc_id", "text_key", "word", (F.col("word") + F.col("n_words")).alias("end_word"),
                      "start", (F.col("start") + F.col("length")).alias("end"), F.col("kept.doc_id").alias("first_doc_id")))
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("word", "end_word")
@@ -188,7 +203,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, most_bits: int = MOS
              F.min("first_doc_id").alias("first_doc_id"))
         .select("doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("length"),
                 (F.col("end_word") - F.col("word")).cast("long").alias("n_words"), "first_doc_id"))
-    release(units, kept)
+    release(units)
     return spans
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from balancebook.llm import repeated_passages as module
 from balancebook.llm.repeated_passages import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, cuts_0 string"
@@ -89,3 +90,29 @@ def test_bounded_tables_change_nothing(spark):
     order = ["doc_id", "start"]
     expected = repeated_passages(docs).orderBy(order).collect()
     assert len(expected) > 40 and repeated_passages(docs, most_bits=64).orderBy(order).collect() == expected
+
+
+def test_frequent_and_other_passages_are_found_alike(spark, monkeypatch):
+    r = random.Random(10)
+    passages = [" ".join(f"w{r.randrange(10**9)}" for _ in range(n)) for n in (20, 31, 60)]
+    docs = spark.createDataFrame([(i if i else None, f"{sentence(r, 9)} {r.choice(passages)} {sentence(r, 9)} {r.choice(passages)}", "") for i in range(30)], SCHEMA)
+    found = []
+    for share in (1, 40, 10**9):  # no key is frequent, some are, all are
+        monkeypatch.setattr(module, "FREQUENT_SHARE", share)
+        found.append(repeated_passages(docs).orderBy("doc_id", "start").collect())
+    assert len(found[0]) > 20 and found[0] == found[1] == found[2]
+
+
+def test_compared_units_move_once(spark, monkeypatch):
+    # As with long tables, nothing is small enough to be sent to every task.
+    monkeypatch.setattr(module, "SMALL_BYTES", -1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        units = spark.createDataFrame([(i, 1, i % 3, i, False) for i in range(9)], "doc_id long, text_key long, digest long, word int, frequent boolean")
+        placed = module._with_first_place(units)
+        assert {(row.doc_id, row.kept.doc_id) for row in placed.collect()} == {(i, i % 3) for i in range(9)}
+        seldom = placed._jdf.queryExecution().optimizedPlan().children().head().toString()
+        assert "Window" in seldom and "Join" not in seldom
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
