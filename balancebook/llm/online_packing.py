@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from balancebook.llm.tokens import byte_tokenizer
+from balancebook.llm.tokens import ByteTokenizer, Vocabulary
 
 END_MARK = np.zeros(1, "<u4")
 _BATCH_ROWS = 4096
@@ -144,11 +144,10 @@ def pack_online(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, max_
     32-bit integers), ``doc_tokens`` (with the end mark), ``sequence_id``, ``offset`` (place in the window, from 0).
     Other columns of ``docs`` are left out.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path, ByteTokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, windows = byte_tokenizer(definition.value), Windows(capacity, max_open)
+        tokenizer, windows = vocabulary.value.tokenizer, Windows(capacity, max_open)
         sequence = TaskContext.get().partitionId() << _WINDOW_BITS
 
         def finished() -> Iterator[list[Piece]]:

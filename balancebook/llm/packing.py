@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from balancebook.llm.tokens import word_tokenizer
+from balancebook.llm.tokens import Vocabulary, WordTokenizer
 from balancebook.session import checkpoint_df
 
 Packing = list[list[int]]
@@ -113,11 +113,10 @@ def _as_packing(numbers: np.ndarray) -> Packing:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     """Per piece ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of its little-endian 32-bit ids."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path, WordTokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition.value)
+        tokenizer = vocabulary.value.tokenizer
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1)):

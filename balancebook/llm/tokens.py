@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -93,12 +93,6 @@ def _merge_table(model: dict) -> tuple[tiktoken.Encoding, np.ndarray, int]:
     return encoder, ids, ranks[b"\1\0"]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per process and definition."""
-    return WordTokenizer(definition)
-
-
 #: How byte-level vocabularies split a text before merging bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single blank between other characters always starts a new token, so a text may be cut there.
@@ -130,7 +124,18 @@ class ByteTokenizer:
         return np.concatenate(parts).astype("<u4") if len(parts) > 1 else parts[0].astype("<u4")
 
 
-@lru_cache(maxsize=1)
-def byte_tokenizer(definition: str) -> ByteTokenizer:
-    """One tokenizer per process and definition."""
-    return ByteTokenizer(definition)
+class Vocabulary:
+    """A vocabulary's definition, and its tokenizer, built where it is first used.
+
+    As a broadcast value it serves all tasks of a Python worker and goes, with all remembered words, when the worker turns
+    to another stage.
+    """
+
+    def __init__(self, path: str, kind: type[WordTokenizer] | type[ByteTokenizer]):
+        with open(path, encoding="utf-8") as file:
+            self.definition = file.read()
+        self.kind = kind
+
+    @cached_property
+    def tokenizer(self) -> WordTokenizer | ByteTokenizer:
+        return self.kind(self.definition)

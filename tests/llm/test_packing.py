@@ -1,14 +1,17 @@
 """Packings hold every token once, stay near the least possible number, and ids equal the tokenizer's."""
 
+import gc
 import os
+import pickle
 import random
+import weakref
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from balancebook.llm.packing import crossover, evolve, first_packing, pack_documents
-from balancebook.llm.tokens import WordTokenizer
+from balancebook.llm.tokens import Vocabulary, WordTokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", " ", "a\x1c!b\tc d", "é ́x", "ΟΔΟΣ Straße İstanbul ŉ", "it's 12,345 <|endoftext|>x <|end", "日本語 \U0001f600!", "\r\n\n x\x00y", "don'T"]
@@ -22,6 +25,15 @@ def test_ids_equal_the_tokenizer(spark):
         assert words.ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_tokenizer_goes_with_its_vocabulary():
+    vocabulary = pickle.loads(pickle.dumps(Vocabulary(PATH, WordTokenizer)))
+    tokenizer = weakref.ref(vocabulary.tokenizer)
+    assert vocabulary.tokenizer is tokenizer()
+    del vocabulary
+    gc.collect()
+    assert tokenizer() is None
+
+
 def test_crossover_keeps_every_piece():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 100, 300).tolist()
