@@ -27,7 +27,7 @@ class WordTokenizer:
     to ``2 * remembered`` words are kept; words that stay in use outlive others.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 100_000):
         self.whole = Tokenizer.from_str(definition)
         self.merges, self.ids_by_rank, self.item_end = _merge_table(json.loads(definition)["model"])
         self.remembered = remembered

@@ -70,3 +70,13 @@ def test_sequences_are_gapless_and_few(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_words_seen_once_take_little_memory():
+    with open(PATH, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    first = tokenizer.ids("some made up words")
+    for start in range(0, 300_000, 5000):
+        tokenizer.ids(" ".join(f"w{n}" for n in range(start, start + 5000)))
+    assert len(tokenizer.recent) + len(tokenizer.older) < 220_000
+    assert tokenizer.ids("some made up words") == first
